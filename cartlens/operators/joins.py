@@ -1,0 +1,20 @@
+"""Join helpers: broadcast a dimension only behind a checked size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) we broadcast explicitly.  Above it the join is a
+# shuffle join, where adaptive execution still splits skewed keys and may
+# switch to a broadcast once it has measured the real sizes.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Return ``dim`` with a broadcast hint if it has at most ``limit`` rows.
+
+    The check reads at most ``limit + 1`` rows of the dimension, never the fact.
+    """
+    small = dim.limit(limit + 1).count() <= limit
+    return F.broadcast(dim) if small else dim
