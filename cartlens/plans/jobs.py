@@ -9,16 +9,23 @@ under the session's shared output folder (see ``cartlens.runtime``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlens import runtime
-from cartlens.config import Economics
+from cartlens.config import Economics, Mining, Recommend
+from cartlens.operators import campaigns as campaign_ops
 from cartlens.operators import fact as fact_ops
+from cartlens.operators import lookup as lookup_ops
+from cartlens.operators import mining as mining_ops
 from cartlens.operators import products as product_ops
+from cartlens.operators import recommend as rec_ops
+from cartlens.operators import reports as report_ops
 from cartlens.plans import materialize
 from cartlens.sources.csv import export_csv
 from cartlens.sources.tables import Tables
 
 ECON = Economics()
+MINING = Mining()
 
 
 def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -68,3 +75,235 @@ def product_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = store(strategy_of(spark, data_dir), spark, data_dir, "product_strategy")
     export_csv(stored.orderBy("product_rank"), output_path(spark, data_dir, "exports") + "/product_strategy")
     return stored.orderBy("product_rank")
+
+
+# ---------------------------------------------------------------- reports
+
+
+def sizes_of(spark, data_dir):
+    return report_ops.basket_sizes(fact_of(spark, data_dir))
+
+
+def rules_of(spark, data_dir, params: Mining = MINING):
+    return materialize.stored_rules(spark, data_dir, params)
+
+
+def basket_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sizes_of(spark, data_dir)
+
+
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_ops.basket_size_distribution(sizes_of(spark, data_dir))
+
+
+def department_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_ops.demand_rollup(fact_of(spark, data_dir), "department", ECON)
+
+
+def aisle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_ops.demand_rollup(fact_of(spark, data_dir), "aisle", ECON)
+
+
+def department_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_ops.department_class_mix(strategy_of(spark, data_dir))
+
+
+def timing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_ops.timing_summary(fact_of(spark, data_dir))
+
+
+def timing_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_ops.timing_heatmap(timing_summary(spark, data_dir))
+
+
+def busiest_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_ops.busiest_window(timing_summary(spark, data_dir))
+
+
+def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_ops.headline_kpis(fact_of(spark, data_dir), sizes_of(spark, data_dir), rules_of(spark, data_dir))
+
+
+def abc_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_ops.abc_counts(strategy_of(spark, data_dir))
+
+
+def demand_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_ops.demand_concentration(strategy_of(spark, data_dir))
+
+
+def health_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_ops.health_score(headline_kpis(spark, data_dir), strategy_of(spark, data_dir))
+
+
+def pareto_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_ops.pareto_curve(strategy_of(spark, data_dir))
+
+
+def top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_ops.top_sellers(strategy_of(spark, data_dir))
+
+
+def _export(df: DataFrame, spark, data_dir, name) -> DataFrame:
+    export_csv(df, output_path(spark, data_dir, "exports") + f"/{name}")
+    return df
+
+
+def stock_up_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Core sellers to restock first; exported as CSV unless empty."""
+    return _export(report_ops.stock_up_list(strategy_of(spark, data_dir)), spark, data_dir, "stock_up_list")
+
+
+def sale_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slow sellers to mark down first; exported as CSV unless empty."""
+    return _export(report_ops.sale_candidates(strategy_of(spark, data_dir)), spark, data_dir, "sale_candidates")
+
+
+def campaign_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budget plan of the three campaign kinds; exported as CSV unless empty."""
+    plan = campaign_ops.campaign_plan(campaign_ops.campaign_targets(strategy_of(spark, data_dir)), ECON)
+    return _export(plan, spark, data_dir, "campaign_plan")
+
+
+def campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    plan = campaign_ops.campaign_plan(campaign_ops.campaign_targets(strategy_of(spark, data_dir)), ECON)
+    return campaign_ops.campaign_summary(plan)
+
+
+def top_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    strategy = strategy_of(spark, data_dir)
+    return campaign_ops.top_actions(report_ops.stock_up_list(strategy), report_ops.sale_candidates(strategy),
+                                    rules_of(spark, data_dir))
+
+
+def lookup_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    return lookup_ops.lookup_products(tables.lookups(), tables.products(), strategy_of(spark, data_dir))
+
+
+def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    found = lookup_products(spark, data_dir).where("status = 'found'")
+    return lookup_ops.similar_products(found, strategy_of(spark, data_dir))
+
+
+def approx_product_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_ops.approx_product_orders(fact_of(spark, data_dir))
+
+
+def approx_basket_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_ops.approx_basket_size_quantiles(sizes_of(spark, data_dir))
+
+
+# ---------------------------------------------------------------- mining
+
+
+def baskets_of(spark, data_dir, top_n: int = MINING.top_n):
+    return materialize.stored_baskets(spark, data_dir, top_n)
+
+
+def build_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets_of(spark, data_dir)
+
+
+def basket_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = [r.product_name for r in mining_ops.top_names(strategy_of(spark, data_dir), MINING.top_n).collect()]
+    return mining_ops.basket_matrix(baskets_of(spark, data_dir), names)
+
+
+def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize.stored_itemsets(spark, data_dir, MINING)
+
+
+def itemset_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mining_ops.itemset_report(frequent_itemsets(spark, data_dir))
+
+
+def mine_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules with default parameters; itemsets and rules stored, rules exported as CSV unless empty."""
+    store(frequent_itemsets(spark, data_dir), spark, data_dir, "frequent_itemsets")
+    rules = store(rules_of(spark, data_dir), spark, data_dir, "association_rules")
+    _export(rules_text(rules), spark, data_dir, "association_rules")
+    return rules
+
+
+def rules_text(rules: DataFrame) -> DataFrame:
+    """The rules report with both sides as ", "-joined text (CSV has no arrays)."""
+    return rules.orderBy("rule_rank").select(
+        "rule", F.array_join("antecedents", ", ").alias("antecedents"),
+        F.array_join("consequents", ", ").alias("consequents"),
+        "support", "confidence", "lift", "rule_score", "retail_use")
+
+
+def mining_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mining_ops.mining_summary(baskets_of(spark, data_dir), frequent_itemsets(spark, data_dir),
+                                     rules_of(spark, data_dir))
+
+
+def support_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mining_ops.support_sweep(baskets_of(spark, data_dir), MINING)
+
+
+def sampled_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mining_ops.sampled_frequent_pairs(baskets_of(spark, data_dir))
+
+
+# ---------------------------------------------------------------- carts
+
+
+def _top_list(spark, data_dir, top_n: int = MINING.top_n) -> list[str]:
+    """The best-seller names (at most ``top_n``, a bounded driver-side list)."""
+    return [r.product_name for r in mining_ops.top_names(strategy_of(spark, data_dir), top_n).collect()]
+
+
+def _cart_inputs(spark, data_dir):
+    top = _top_list(spark, data_dir)
+    prepared = rec_ops.prepare_carts(Tables(spark, data_dir).carts(), top)
+    baskets = baskets_of(spark, data_dir)
+    matched, counts = rec_ops.match_counts(prepared, baskets)
+    return top, prepared, baskets, matched, counts
+
+
+def cart_matched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    top, prepared, baskets, matched, counts = _cart_inputs(spark, data_dir)
+    return rec_ops.cart_matched_orders(prepared, matched)
+
+
+def _cooccurrence(spark, data_dir):
+    top, prepared, baskets, matched, counts = _cart_inputs(spark, data_dir)
+    return rec_ops.cart_cooccurrence(prepared, baskets, matched, counts, strategy_of(spark, data_dir), top)
+
+
+def cart_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cooccurrence(spark, data_dir)
+
+
+def _rule_rows(spark, data_dir):
+    prepared = rec_ops.prepare_carts(Tables(spark, data_dir).carts(), _top_list(spark, data_dir))
+    return rec_ops.cart_rule_matches(prepared, rules_of(spark, data_dir))
+
+
+def cart_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _rule_rows(spark, data_dir)
+
+
+def _recommend(spark, data_dir, mode):
+    params = Recommend(mode=mode)
+    return rec_ops.recommend(_rule_rows(spark, data_dir), _cooccurrence(spark, data_dir),
+                             strategy_of(spark, data_dir), params)
+
+
+def recommend_for_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diversified recommendations for every cart, stored as a table."""
+    return store(_recommend(spark, data_dir, "diversified"), spark, data_dir, "cart_recommendations")
+
+
+def recommend_profit_focused(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _recommend(spark, data_dir, "profit")
+
+
+def recommend_reorder_focused(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _recommend(spark, data_dir, "reorder")
+
+
+def recommend_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _recommend(spark, data_dir, "discovery")

@@ -62,3 +62,29 @@ def stored_strategy(spark: SparkSession, data_dir: str, econ: Economics = Econom
     key = f"strategy-{econ.price}-{econ.margin}-{econ.uplift}-{econ.discount}"
     return _cached(spark, tables, key,
                    lambda: product_ops.product_strategy(stored_fact(spark, data_dir), econ))
+
+
+def stored_baskets(spark: SparkSession, data_dir: str, top_n: int = 100) -> DataFrame:
+    """Baskets of the ``top_n`` best sellers, built once per input state."""
+    from cartlens.operators import mining
+    tables = Tables(spark, data_dir)
+    return _cached(spark, tables, f"baskets-{top_n}", lambda: mining.build_baskets(
+        stored_fact(spark, data_dir), mining.top_names(stored_strategy(spark, data_dir), top_n)))
+
+
+def stored_itemsets(spark: SparkSession, data_dir: str, params) -> DataFrame:
+    """Frequent itemsets for the mining parameters, built once per input state."""
+    from cartlens.operators import mining
+    tables = Tables(spark, data_dir)
+    key = f"itemsets-{params.top_n}-{params.min_support}-{params.max_len}"
+    return _cached(spark, tables, key, lambda: mining.mine_itemsets(
+        stored_baskets(spark, data_dir, params.top_n), params))
+
+
+def stored_rules(spark: SparkSession, data_dir: str, params) -> DataFrame:
+    """Scored association rules for the mining parameters, built once per input state."""
+    from cartlens.operators import mining
+    tables = Tables(spark, data_dir)
+    key = f"rules-{params.top_n}-{params.min_support}-{params.max_len}-{params.min_confidence}-{params.min_lift}"
+    return _cached(spark, tables, key, lambda: mining.association_rules(
+        stored_itemsets(spark, data_dir, params), params.min_confidence, params.min_lift))
