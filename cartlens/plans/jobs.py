@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens import runtime
-from cartlens.config import Economics, Mining, Recommend
+from cartlens.config import Economics, Mining, Models, Recommend
 from cartlens.operators import campaigns as campaign_ops
+from cartlens.operators import clustering as cluster_ops
 from cartlens.operators import fact as fact_ops
 from cartlens.operators import lookup as lookup_ops
 from cartlens.operators import mining as mining_ops
+from cartlens.operators import models as model_ops
 from cartlens.operators import products as product_ops
 from cartlens.operators import recommend as rec_ops
+from cartlens.operators import reorder as reorder_ops
+from cartlens.operators.knn import knn_votes
 from cartlens.operators import reports as report_ops
 from cartlens.plans import materialize
 from cartlens.sources.csv import export_csv
@@ -26,6 +30,7 @@ from cartlens.sources.tables import Tables
 
 ECON = Economics()
 MINING = Mining()
+MODELS = Models()
 
 
 def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -307,3 +312,72 @@ def recommend_reorder_focused(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return _recommend(spark, data_dir, "discovery")
+
+
+# ---------------------------------------------------------------- clustering and reorder models
+
+def cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cluster_ops.cluster_features(strategy_of(spark, data_dir))
+
+
+def cluster_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cluster_ops.cluster_products(strategy_of(spark, data_dir))
+
+
+def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cluster_ops.cluster_summary(cluster_products(spark, data_dir))
+
+
+def reorder_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reorder_ops.reorder_features(fact_of(spark, data_dir))
+
+
+def reorder_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize.stored_training_rows(spark, data_dir)
+
+
+def reorder_sample_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reorder_ops.sample_cap(materialize.stored_training_rows(spark, data_dir), MODELS.sample_cap,
+                                  MODELS.seed)
+
+
+def reorder_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize.stored_split(spark, data_dir, MODELS).select("order_id", "product_id", "label", "side")
+
+
+def _predictions(spark, data_dir):
+    return materialize.stored_predictions(spark, data_dir, MODELS)
+
+
+def reorder_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _predictions(spark, data_dir)[0]
+
+
+def reorder_model_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaderboard of the four models; predictions are kept, the leaderboard exported as CSV."""
+    board = model_ops.leaderboard(_predictions(spark, data_dir)[0], materialize.stored_split(spark, data_dir, MODELS))
+    return _export(board, spark, data_dir, "classifier_results")
+
+
+def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_ops.confusion_matrices(_predictions(spark, data_dir)[0])
+
+
+def classification_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_ops.classification_reports(_predictions(spark, data_dir)[0])
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_ops.feature_importance(_predictions(spark, data_dir)[1])
+
+
+def knn_reorder_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven-neighbour vote of every test row, standardised on the train side."""
+    split = materialize.stored_split(spark, data_dir, MODELS)
+    train = split.where("side = 'train'")
+    stats = reorder_ops.standardise(train, reorder_ops.FEATURES)
+    cols = ["order_id", "product_id", "label"]
+    ztr = reorder_ops.apply_scaling(train, stats, reorder_ops.FEATURES).select(*cols, *reorder_ops.FEATURES)
+    zte = reorder_ops.apply_scaling(split.where("side = 'test'"), stats, reorder_ops.FEATURES).select(
+        *cols, *reorder_ops.FEATURES)
+    return knn_votes(ztr, zte, reorder_ops.FEATURES, MODELS.knn_k, seed=MODELS.seed)

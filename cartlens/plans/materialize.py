@@ -88,3 +88,42 @@ def stored_rules(spark: SparkSession, data_dir: str, params) -> DataFrame:
     key = f"rules-{params.top_n}-{params.min_support}-{params.max_len}-{params.min_confidence}-{params.min_lift}"
     return _cached(spark, tables, key, lambda: mining.association_rules(
         stored_itemsets(spark, data_dir, params), params.min_confidence, params.min_lift))
+
+
+def stored_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Imputed reorder model rows, built once per input state."""
+    from cartlens.operators import reorder
+    tables = Tables(spark, data_dir)
+    return _cached(spark, tables, "training-rows",
+                   lambda: reorder.training_rows(reorder.reorder_features(stored_fact(spark, data_dir))))
+
+
+def stored_split(spark: SparkSession, data_dir: str, params) -> DataFrame:
+    """Model rows with their train/test side, built once per input state and seed."""
+    from cartlens.operators import reorder
+    tables = Tables(spark, data_dir)
+    return _cached(spark, tables, f"split-{params.seed}-{params.test_fraction}",
+                   lambda: reorder.stratified_split(stored_training_rows(spark, data_dir),
+                                                    params.test_fraction, params.seed))
+
+
+def stored_predictions(spark: SparkSession, data_dir: str, params) -> tuple[DataFrame, DataFrame]:
+    """Test-side predictions of the four models and the forest's importances, fitted once per input state."""
+    from cartlens.operators import models
+    tables = Tables(spark, data_dir)
+    key = f"models-{params.seed}-{params.test_fraction}-{params.knn_k}"
+    imp_path = f"{runtime.shared_root(spark)}/cache/{runtime.input_tag(data_dir)}/{key}-importances/" \
+               f"{input_fingerprint(spark, tables)}"
+    holder = {}
+
+    def build():
+        preds, imps = models.fit_and_predict(stored_split(spark, data_dir, params), params)
+        imps.write.mode("overwrite").parquet(imp_path)
+        holder["imp"] = True
+        return preds
+
+    preds = _cached(spark, tables, key, build)
+    if not runtime.path_exists(spark, f"{imp_path}/_SUCCESS"):
+        models.fit_and_predict(stored_split(spark, data_dir, params), params)[1].write.mode(
+            "overwrite").parquet(imp_path)
+    return preds, spark.read.parquet(imp_path)

@@ -139,3 +139,31 @@ def read_latest(spark: SparkSession, table_path: str, schema=None) -> DataFrame
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (like ``spark-submit --py-files``).
+
+    Stages that run Python on executors (grouped pandas functions) need the
+    package there; it is zipped once per application and added to the context.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    zip_path = os.path.join(tempfile.mkdtemp(prefix="cartlens-lib-"), "cartlens.zip")
+    with zipfile.ZipFile(zip_path, "w") as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(zip_path)
+    _SHIPPED.add(app)
