@@ -24,9 +24,10 @@ from cartlens.operators import recommend as rec_ops
 from cartlens.operators import reorder as reorder_ops
 from cartlens.operators.knn import knn_votes
 from cartlens.operators import reports as report_ops
-from cartlens.plans import materialize
+from cartlens.plans import materialize, pipeline
 from cartlens.sources.csv import export_csv
 from cartlens.sources.tables import Tables
+from cartlens.streaming import jobs as stream_jobs
 
 ECON = Economics()
 MINING = Mining()
@@ -363,6 +364,7 @@ def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_ops.confusion_matrices(_predictions(spark, data_dir)[0])
 
 
+
 def classification_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_ops.classification_reports(_predictions(spark, data_dir)[0])
 
@@ -381,3 +383,129 @@ def knn_reorder_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     zte = reorder_ops.apply_scaling(split.where("side = 'test'"), stats, reorder_ops.FEATURES).select(
         *cols, *reorder_ops.FEATURES)
     return knn_votes(ztr, zte, reorder_ops.FEATURES, MODELS.knn_k, seed=MODELS.seed)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def stream_load_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.run_load_order_lines(spark, data_dir)
+
+
+def stream_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.run_product_sales(spark, data_dir)
+
+
+def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.run_order_upsert(spark, data_dir)
+
+
+def stream_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed hours from the stream, plus provisional counts of the hours still open."""
+    closed = stream_jobs.run_hourly_orders(spark, data_dir)
+    still_open = stream_jobs.open_hours(spark, data_dir).join(closed.select("window_start"), "window_start",
+                                                              "left_anti")
+    return closed.unionByName(still_open)
+
+
+def stream_cart_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.run_cart_recommendations(spark, data_dir, strategy_of(spark, data_dir),
+                                                rules_of(spark, data_dir), baskets_of(spark, data_dir),
+                                                _top_list(spark, data_dir))
+
+
+def stream_lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.run_lookup_answers(spark, data_dir, strategy_of(spark, data_dir))
+
+
+# ---------------------------------------------------------------- line loading and pipelines
+
+
+def load_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate both line tables; valid rows and the quarantine are stored as tables, valid rows returned.
+
+    Each run writes one new committed version of both tables, so a rerun or
+    a restart never leaves a row twice.
+    """
+    rows = fact_ops.validated_lines(Tables(spark, data_dir)).persist()
+    try:
+        valid = store(rows.where(F.col("reason").isNull()).drop("reason"), spark, data_dir, "lines")
+        store(rows.where(F.col("reason").isNotNull()), spark, data_dir, "lines_quarantine")
+    finally:
+        rows.unpersist()
+    return valid
+
+
+def first_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fact_ops.first_lines(Tables(spark, data_dir).train_lines(), 60000)
+
+
+def blend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fact_ops.blend_lines(Tables(spark, data_dir), 60000)
+
+
+def order_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fact_ops.order_attributes(Tables(spark, data_dir))
+
+
+def merge_lines_into_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact from earlier-order lines, then the latest-order lines merged in (new pairs only).
+
+    The merged fact replaces the stored one as a new committed version;
+    merging the same batch again adds nothing.
+    """
+    tables = Tables(spark, data_dir)
+    existing = store(fact_ops.clean_and_dedupe(fact_ops.enrich(
+        fact_ops.tag_lines(tables.prior_lines(), 1), tables.products(), tables.aisles(), tables.departments(),
+        tables.order_attributes())), spark, data_dir, "merged_fact")
+    batch = fact_ops.clean_and_dedupe(fact_ops.enrich(
+        fact_ops.tag_lines(tables.train_lines(), 0), tables.products(), tables.aisles(), tables.departments(),
+        tables.order_attributes()))
+    return store(fact_ops.merge_into_fact(existing, batch), spark, data_dir, "merged_fact")
+
+
+def _refresh_builders(spark, data_dir) -> dict:
+    tables = Tables(spark, data_dir)
+    return {
+        "build_fact": lambda: fact_of(spark, data_dir),
+        "cleaning_report": lambda: fact_ops.cleaning_report(tables, fact_of(spark, data_dir)),
+        "product_strategy": lambda: strategy_of(spark, data_dir),
+        "basket_sizes": lambda: basket_sizes(spark, data_dir),
+        "basket_size_distribution": lambda: basket_size_distribution(spark, data_dir),
+        "department_summary": lambda: department_summary(spark, data_dir),
+        "aisle_summary": lambda: aisle_summary(spark, data_dir),
+        "timing_summary": lambda: timing_summary(spark, data_dir),
+        "build_baskets": lambda: baskets_of(spark, data_dir),
+        "frequent_itemsets": lambda: frequent_itemsets(spark, data_dir),
+        "mine_basket_rules": lambda: rules_of(spark, data_dir),
+        "stock_up_list": lambda: report_ops.stock_up_list(strategy_of(spark, data_dir)),
+        "sale_candidates": lambda: report_ops.sale_candidates(strategy_of(spark, data_dir)),
+        "campaign_plan": lambda: campaign_ops.campaign_plan(
+            campaign_ops.campaign_targets(strategy_of(spark, data_dir)), ECON),
+        "cluster_products": lambda: cluster_products(spark, data_dir),
+        "headline_kpis": lambda: headline_kpis(spark, data_dir),
+        "health_score": lambda: health_score(spark, data_dir),
+    }
+
+
+def refresh_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and write all seventeen tables; after a stop, a rerun finishes only the missing ones."""
+    return pipeline.refresh_all(spark, data_dir, _refresh_builders(spark, data_dir))
+
+
+def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven downloadable reports as CSV folders (empty ones skipped)."""
+    strategy = strategy_of(spark, data_dir)
+    reports = {
+        "product_strategy": strategy.orderBy("product_rank"),
+        "stock_up_list": report_ops.stock_up_list(strategy),
+        "sale_candidates": report_ops.sale_candidates(strategy),
+        "cleaning_report": cleaning_report(spark, data_dir),
+        "association_rules": rules_text(rules_of(spark, data_dir)),
+        "classifier_results": model_ops.leaderboard(_predictions(spark, data_dir)[0],
+                                                    materialize.stored_split(spark, data_dir, MODELS)),
+        "campaign_plan": campaign_ops.campaign_plan(campaign_ops.campaign_targets(strategy), ECON),
+    }
+    base = output_path(spark, data_dir, "reports")
+    folder = f"{base}/run-{len(runtime.list_children(spark, base)):06d}"
+    return pipeline.export_reports(spark, reports, folder)
