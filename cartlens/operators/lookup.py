@@ -88,3 +88,68 @@ def similar_products(anchors: DataFrame, strategy: DataFrame, k: int = 15) -> Da
     rank = F.row_number().over(Window.partitionBy("anchor").orderBy("product_rank"))
     return (pool.withColumn("similar_rank", rank.cast("int")).where(F.col("similar_rank") <= k)
             .select(*SIMILAR_COLUMNS))
+
+
+# Reference SQL (DuckDB dialect) over the product-table CTEs.
+def _lookup_prefix() -> str:
+    from cartlens.functions.scalars import _DIGITS_FROM, _DIGITS_TO
+    from cartlens.operators.fact import _WS
+    from cartlens.operators.reports import _prefix
+    def strip(x: str) -> str:
+        return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+    return _prefix() + f""",
+prodrow AS (SELECT row_number() OVER () AS prow, product_id, product_name FROM products),
+first_name AS (
+  SELECT product_id, {strip("product_name")} AS name FROM prodrow
+  QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY prow) = 1
+),
+req AS (
+  SELECT request_id, {strip("code")} AS c, {strip("product_name")} AS t FROM lookup_requests
+),
+parsed AS (
+  SELECT *, coalesce(c <> '' AND regexp_matches(c, '^\\p{{Nd}}+$'), false) AS by_code,
+         TRY_CAST(translate(c, '{_DIGITS_FROM}', '{_DIGITS_TO}') AS BIGINT) AS id
+  FROM req
+),
+chosen AS (
+  SELECT p.request_id,
+         CASE WHEN by_code THEN f.product_id IS NOT NULL ELSE coalesce(t <> '', false) END AS has,
+         CASE WHEN by_code THEN f.name ELSE t END AS name
+  FROM parsed p LEFT JOIN first_name f ON p.by_code AND f.product_id = p.id
+),
+answers AS (
+  SELECT c.request_id,
+         CASE WHEN NOT c.has OR c.name = '' THEN 'no match' WHEN s.product_name IS NULL THEN 'not sold'
+              ELSE 'found' END AS status,
+         c.name, s.*
+  FROM chosen c LEFT JOIN strategy s ON s.product_name = c.name
+)
+"""
+
+
+LOOKUP_PRODUCTS_SQL = _lookup_prefix() + """
+SELECT request_id, status, CASE WHEN status = 'no match' THEN NULL ELSE name END AS product_name,
+       CASE WHEN status = 'found' THEN units END AS units, CASE WHEN status = 'found' THEN orders END AS orders,
+       CASE WHEN status = 'found' THEN product_class END AS product_class,
+       CASE WHEN status = 'found' THEN split_part(product_class, ' - ', 1) END AS class_letter,
+       CASE WHEN status = 'found' THEN retail_action END AS retail_action,
+       CASE WHEN status = 'found' THEN restock_priority END AS restock_priority,
+       CASE WHEN status = 'found' THEN markdown_risk END AS markdown_risk,
+       CASE WHEN status = 'found' THEN reorder_rate * 100 END AS reorder_pct
+FROM answers"""
+SIMILAR_PRODUCTS_SQL = _lookup_prefix() + """,
+anchors AS (
+  SELECT DISTINCT a.name AS anchor, s.department AS dep, s.aisle AS ais
+  FROM answers a JOIN strategy s ON s.product_name = a.name WHERE a.status = 'found'
+),
+pool AS (
+  SELECT a.anchor, s.* FROM anchors a JOIN strategy s
+    ON (a.dep IS NOT NULL AND s.department = a.dep)
+    OR (a.dep IS NULL AND a.ais IS NOT NULL AND s.aisle = a.ais)
+    OR (a.dep IS NULL AND a.ais IS NULL)
+  WHERE s.product_name <> a.anchor
+)
+SELECT * FROM (
+  SELECT anchor, CAST(row_number() OVER (PARTITION BY anchor ORDER BY product_rank) AS INTEGER) AS similar_rank,
+         product_name, units, reorder_rate, product_class, retail_action
+  FROM pool) WHERE similar_rank <= 15"""

@@ -166,3 +166,75 @@ def approx_basket_size_quantiles(sizes: DataFrame, quantiles=(0.5, 0.9, 0.99),
     return q.select(F.posexplode("q").alias("i", "basket_size")).select(
         F.element_at(F.array(*[F.lit(float(x)) for x in quantiles]), F.col("i") + 1).alias("quantile"),
         F.col("basket_size").cast("bigint"))
+
+
+# Reference SQL (DuckDB dialect) over the fact and product-table CTEs.
+def _prefix() -> str:
+    from cartlens.operators.fact import FACT_CTE
+    from cartlens.operators.products import PRODUCT_STRATEGY_CTE
+    return "WITH " + FACT_CTE + "," + PRODUCT_STRATEGY_CTE + ",\nsizes AS (SELECT order_id, " \
+        "CAST(count(DISTINCT product_id) AS BIGINT) AS basket_size FROM fact GROUP BY order_id)\n"
+
+
+def _rollup_sql(level: str) -> str:
+    return _prefix() + f"""
+SELECT {level}, CAST(row_number() OVER (ORDER BY units DESC, {level}) AS INTEGER) AS {level}_rank,
+       orders, units, products, units * 5e0 AS estimated_revenue, units * 5e0 * 3e-1 AS estimated_profit
+FROM (SELECT {level}, CAST(count(DISTINCT order_id) AS BIGINT) AS orders, CAST(count(*) AS BIGINT) AS units,
+             CAST(count(DISTINCT product_name) AS BIGINT) AS products
+      FROM fact WHERE {level} IS NOT NULL GROUP BY {level})"""
+
+
+_TIMING = """timing AS (
+  SELECT order_dow, order_hour_of_day,
+         CAST(row_number() OVER (ORDER BY units DESC, order_dow, order_hour_of_day) AS INTEGER) AS timing_rank,
+         units, orders
+  FROM (SELECT order_dow, order_hour_of_day, CAST(count(*) AS BIGINT) AS units,
+               CAST(count(DISTINCT order_id) AS BIGINT) AS orders
+        FROM fact WHERE order_dow IS NOT NULL AND order_hour_of_day IS NOT NULL GROUP BY ALL)
+)"""
+
+BASKET_SIZES_SQL = _prefix() + "SELECT * FROM sizes"
+BASKET_SIZE_DISTRIBUTION_SQL = _prefix() + (
+    "SELECT basket_size, CAST(count(*) AS BIGINT) AS orders FROM sizes GROUP BY basket_size ORDER BY basket_size")
+DEPARTMENT_SUMMARY_SQL = _rollup_sql("department")
+AISLE_SUMMARY_SQL = _rollup_sql("aisle")
+DEPARTMENT_CLASS_MIX_SQL = _prefix() + """
+SELECT department, product_class, CAST(count(*) AS BIGINT) AS products, CAST(sum(units) AS BIGINT) AS units
+FROM strategy GROUP BY ALL"""
+TIMING_SUMMARY_SQL = _prefix() + ", " + _TIMING + " SELECT * FROM timing"
+BUSIEST_WINDOW_SQL = _prefix() + ", " + _TIMING + """
+SELECT order_dow, order_hour_of_day, units, orders FROM timing WHERE timing_rank = 1"""
+TIMING_HEATMAP_SQL = _prefix() + ", " + _TIMING + """
+SELECT order_hour_of_day, """ + ", ".join(
+    f"CAST(coalesce(sum(orders) FILTER (WHERE order_dow = {d}), 0) AS BIGINT) AS day_{d}" for d in range(7)) + """
+FROM timing GROUP BY order_hour_of_day ORDER BY order_hour_of_day"""
+ABC_COUNTS_SQL = _prefix() + """
+SELECT c.product_class, CAST(count(s.product_name) AS BIGINT) AS products
+FROM (VALUES ('A - Core seller'), ('B - Normal seller'), ('C - Slow seller')) c(product_class)
+LEFT JOIN strategy s USING (product_class) GROUP BY c.product_class"""
+DEMAND_CONCENTRATION_SQL = _prefix() + """
+SELECT CAST(coalesce(sum(units) FILTER (WHERE product_rank <= 20), 0) AS BIGINT) AS top_units,
+       CAST(coalesce(sum(units), 0) AS BIGINT) AS total_units,
+       coalesce(CAST(sum(units) FILTER (WHERE product_rank <= 20) AS DOUBLE) / nullif(sum(units), 0), 0)
+         AS top20_share
+FROM strategy"""
+PARETO_CURVE_SQL = _prefix() + "SELECT product_rank, product_name, cumulative_share FROM strategy " \
+                               "WHERE product_rank <= 100"
+TOP_SELLERS_SQL = _prefix() + "SELECT product_rank, product_name, units, orders, reorder_rate, product_class " \
+                              "FROM strategy WHERE product_rank <= 20"
+
+
+def _shortlist_sql(cls: str, score: str) -> str:
+    return _prefix() + f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY {score} DESC, product_rank) AS INTEGER) AS list_rank, product_name,
+         units, orders, reorder_rate, restock_priority, markdown_risk, estimated_revenue, retail_action
+  FROM strategy WHERE product_class = '{cls}') WHERE list_rank <= 35"""
+
+
+STOCK_UP_LIST_SQL = _shortlist_sql(CLASS_A, "restock_priority")
+SALE_CANDIDATES_SQL = _shortlist_sql(CLASS_C, "markdown_risk")
+APPROX_PRODUCT_ORDERS_SQL = _prefix() + """
+SELECT product_name, CAST(count(*) AS BIGINT) AS units, CAST(count(DISTINCT order_id) AS BIGINT) AS approx_orders
+FROM fact GROUP BY product_name"""
