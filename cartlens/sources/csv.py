@@ -19,6 +19,7 @@ def read_csv(spark: SparkSession, path: str, columns: dict[str, str], required:
     the dashboard.  Only empty fields are null; words like "NA" stay text.
     """
     raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("inferSchema", False).csv(path))
     present = set(raw.columns)
     missing = [c for c in required if c not in present]
@@ -46,7 +47,8 @@ def export_csv(df: DataFrame, path: str) -> int:
         if n == 0:
             return 0
         (df.write.mode("overwrite").option("header", True).option("escape", '"')
-           .option("quoteAll", False).option("encoding", "UTF-8").csv(path))
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .option("encoding", "UTF-8").csv(path))
         return n
     finally:
         df.unpersist()

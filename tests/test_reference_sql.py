@@ -1,0 +1,92 @@
+"""Every query with reference SQL matches it at the 0.01 sample size (DuckDB over the same tables)."""
+
+from __future__ import annotations
+
+import pytest
+
+from cartlens.operators import campaigns, fact, lookup, mining, products, recommend, reports
+from cartlens.plans import jobs
+from tests.oracle import assert_same, run_sql
+
+CASES = [
+    ("cleaning_report", fact.CLEANING_REPORT_SQL, ["step"]),
+    ("product_sales", products.PRODUCT_SALES_SQL, ["product_name"]),
+    ("product_scores", products.PRODUCT_SCORES_SQL, ["product_name"]),
+    ("basket_sizes", reports.BASKET_SIZES_SQL, ["order_id"]),
+    ("basket_size_distribution", reports.BASKET_SIZE_DISTRIBUTION_SQL, ["basket_size"]),
+    ("department_summary", reports.DEPARTMENT_SUMMARY_SQL, ["department"]),
+    ("aisle_summary", reports.AISLE_SUMMARY_SQL, ["aisle"]),
+    ("department_class_mix", reports.DEPARTMENT_CLASS_MIX_SQL, ["department", "product_class"]),
+    ("timing_summary", reports.TIMING_SUMMARY_SQL, ["order_dow", "order_hour_of_day"]),
+    ("timing_heatmap", reports.TIMING_HEATMAP_SQL, ["order_hour_of_day"]),
+    ("busiest_window", reports.BUSIEST_WINDOW_SQL, ["order_dow"]),
+    ("abc_counts", reports.ABC_COUNTS_SQL, ["product_class"]),
+    ("demand_concentration", reports.DEMAND_CONCENTRATION_SQL, ["top_units"]),
+    ("pareto_curve", reports.PARETO_CURVE_SQL, ["product_rank"]),
+    ("top_sellers", reports.TOP_SELLERS_SQL, ["product_rank"]),
+    ("stock_up_list", reports.STOCK_UP_LIST_SQL, ["product_name"]),
+    ("sale_candidates", reports.SALE_CANDIDATES_SQL, ["product_name"]),
+    ("campaign_plan", campaigns.CAMPAIGN_PLAN_SQL, ["campaign", "product_name"]),
+    ("campaign_summary", campaigns.CAMPAIGN_SUMMARY_SQL, ["campaign"]),
+    ("lookup_products", lookup.LOOKUP_PRODUCTS_SQL, ["request_id"]),
+    ("similar_products", lookup.SIMILAR_PRODUCTS_SQL, ["anchor", "product_name"]),
+    ("build_baskets", mining.BUILD_BASKETS_SQL, ["order_id"]),
+    ("frequent_itemsets", mining.FREQUENT_ITEMSETS_SQL, ["items"]),
+    ("itemset_report", mining.ITEMSET_REPORT_SQL, ["itemset"]),
+    ("mine_basket_rules", mining.MINE_BASKET_RULES_SQL, ["rule"]),
+    ("mining_summary", mining.MINING_SUMMARY_SQL, ["itemsets"]),
+    ("cart_matched_orders", recommend.CART_MATCHED_ORDERS_SQL, ["cart_id"]),
+    ("cart_cooccurrence", recommend.CART_COOCCURRENCE_SQL, ["cart_id", "recommended_product"]),
+    ("cart_rule_matches", recommend.CART_RULE_MATCHES_SQL, ["cart_id", "rule", "recommended_product"]),
+    ("recommend_for_carts", recommend.RECOMMEND_FOR_CARTS_SQL, ["cart_id", "recommended_product"]),
+    ("recommend_profit_focused", recommend.RECOMMEND_PROFIT_FOCUSED_SQL, ["cart_id", "recommended_product"]),
+    ("recommend_reorder_focused", recommend.RECOMMEND_REORDER_FOCUSED_SQL, ["cart_id", "recommended_product"]),
+    ("recommend_discovery", recommend.RECOMMEND_DISCOVERY_SQL, ["cart_id", "recommended_product"]),
+]
+
+
+@pytest.mark.parametrize("name,sql,key", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql(spark, sf001, name, sql, key):
+    assert_same(getattr(jobs, name)(spark, sf001), run_sql(sf001, sql), key)
+
+
+def test_approx_product_orders_within_bounds(spark, sf001):
+    exact = {r["product_name"]: r for _, r in run_sql(sf001, reports.APPROX_PRODUCT_ORDERS_SQL).iterrows()}
+    got = jobs.approx_product_orders(spark, sf001).collect()
+    assert len(got) == len(exact)
+    for r in got:
+        e = exact[r.product_name]
+        assert r.units == e["units"]
+        tol = 0.05 * e["approx_orders"] if e["approx_orders"] >= 1000 else 50
+        assert abs(r.approx_orders - e["approx_orders"]) <= tol
+
+
+def test_basket_size_quantiles_within_rank_error(spark, sf001):
+    sizes = sorted(run_sql(sf001, reports.BASKET_SIZES_SQL)["basket_size"].tolist())
+    n = len(sizes)
+    for r in jobs.approx_basket_size_quantiles(spark, sf001).collect():
+        lo = sum(1 for s in sizes if s < r.basket_size)
+        hi = sum(1 for s in sizes if s <= r.basket_size)
+        target = r.quantile * n
+        assert r.basket_size in sizes
+        assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_sampled_pairs_within_error(spark, sf001):
+    sets = run_sql(sf001, mining.FREQUENT_ITEMSETS_SQL.replace("CAST('0.005' AS DOUBLE)", "CAST('0.0' AS DOUBLE)"))
+    exact = {tuple(r["items"]): r["support"] for _, r in sets.iterrows() if r["item_count"] == 2}
+    got = {tuple(r.items): r.support for r in jobs.sampled_frequent_pairs(spark, sf001).collect()}
+    for pair, s in exact.items():
+        if s >= 0.007:
+            assert pair in got
+    for pair, s in got.items():
+        assert exact.get(pair, 0.0) >= 0.003 and abs(s - exact[pair]) <= 0.002
+
+
+def test_support_sweep_matches_separate_runs(spark, sf001):
+    sweep = {r.min_support: r for r in jobs.support_sweep(spark, sf001).collect()}
+    assert len(sweep) == 6
+    counts = [sweep[s].itemsets for s in sorted(sweep)]
+    assert counts == sorted(counts, reverse=True)
+    default = run_sql(sf001, mining.MINING_SUMMARY_SQL).iloc[0]
+    assert sweep[0.005].itemsets == default["itemsets"] and sweep[0.005].rules == default["rules"]
