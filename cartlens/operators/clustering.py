@@ -42,7 +42,7 @@ def best_kmeans(features: DataFrame, k: int = 4, starts: int = 10, seed: int = 4
     vec = VectorAssembler(inputCols=[f"z_{c}" for c in RAW], outputCol="features").transform(features)
 
     def fit(s):
-        model = KMeans(k=k, seed=s, maxIter=300, tol=0.0, featuresCol="features").fit(vec)
+        model = KMeans(k=k, seed=s, maxIter=300, tol=1e-12, featuresCol="features").fit(vec)
         return model.summary.trainingCost, s, model
 
     with ThreadPoolExecutor(max_workers=min(starts, 8)) as pool:

@@ -90,8 +90,15 @@ def clean_and_dedupe(joined: DataFrame) -> DataFrame:
 
 
 def build_fact(tables: Tables, use_prior: bool = True, use_order_time: bool = True) -> DataFrame:
-    """The cleaned, enriched, deduplicated fact (one row per order and product)."""
-    joined = enrich(all_lines(tables, use_prior), tables.products(), tables.aisles(),
+    """The cleaned, enriched, deduplicated fact (one row per order and product).
+
+    Lines are hash partitioned on order_id straight after the scan: that one
+    shuffle serves the order-header join and the per-pair dedupe (whose keys
+    include order_id), and spreads the dimension joins over all tasks even
+    when an input file has few row groups.
+    """
+    lines = all_lines(tables, use_prior).repartition("order_id")
+    joined = enrich(lines, tables.products(), tables.aisles(),
                     tables.departments(), tables.order_attributes() if use_order_time else None)
     return clean_and_dedupe(joined)
 
@@ -103,7 +110,7 @@ def cleaning_report(tables: Tables, fact: DataFrame, use_prior: bool = True,
     Duplicates are counted on the joined rows before any null or blank row is
     dropped, with null ids treated as a value.
     """
-    lines = all_lines(tables, use_prior)
+    lines = all_lines(tables, use_prior).repartition("order_id")
     joined = enrich(lines, tables.products(), tables.aisles(), tables.departments(),
                     tables.order_attributes() if use_order_time else None)
     loaded = lines.agg(F.count(F.lit(1)).alias("v"))

@@ -57,10 +57,9 @@ def strategy_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the fact, store it and its cleaning report, and return the stored fact."""
-    tables = Tables(spark, data_dir)
-    stored = store(fact_of(spark, data_dir), spark, data_dir, "fact")
-    store(fact_ops.cleaning_report(tables, stored), spark, data_dir, "cleaning_report")
+    """Build and store the fact (once per input state) and its cleaning report; return the stored fact."""
+    stored = fact_of(spark, data_dir)
+    store(fact_ops.cleaning_report(Tables(spark, data_dir), stored), spark, data_dir, "cleaning_report")
     return stored
 
 
@@ -77,8 +76,8 @@ def product_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product table, stored and exported as CSV (unless empty), ordered by rank."""
-    stored = store(strategy_of(spark, data_dir), spark, data_dir, "product_strategy")
+    """The product table (stored once per input state), exported as CSV unless empty, ordered by rank."""
+    stored = strategy_of(spark, data_dir)
     export_csv(stored.orderBy("product_rank"), output_path(spark, data_dir, "exports") + "/product_strategy")
     return stored.orderBy("product_rank")
 
