@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cartlens.config import Economics
 from cartlens.functions import max1, round1
 from cartlens.operators.fact import FACT_CTE
+from cartlens.runtime import ensure_checkpoint_dir
 
 CLASS_A, CLASS_B, CLASS_C = "A - Core seller", "B - Normal seller", "C - Slow seller"
 # Retail action for each ABC class.
@@ -94,7 +95,9 @@ def retail_action(cls) -> F.Column:
 
 def product_sales(fact: DataFrame, econ: Economics = Economics()) -> DataFrame:
     """Per-name sales with rank, running share, ABC class, action, economics and metadata."""
-    sales = rank_by_units(name_aggregates(fact))
+    ensure_checkpoint_dir(fact.sparkSession)
+    # The per-name table is small and read twice (ranks and the unit histogram): store it once.
+    sales = rank_by_units(name_aggregates(fact).checkpoint())
     totals = fact.agg(F.count_distinct("order_id").alias("_all_orders"), F.count(F.lit(1)).alias("_all_units"))
     share = F.col("cum_units") / F.greatest(F.col("_all_units"), F.lit(1))
     out = (sales.crossJoin(F.broadcast(totals))

@@ -66,6 +66,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it does not exist)."""
     fs, jpath = _fs(spark, path)

@@ -62,3 +62,35 @@ def test_stream_carts_and_lookups_equal_batch(spark, sf001):
                 jobs.recommend_for_carts(spark, sf001).toPandas(), ["cart_id", "recommended_product"])
     assert_same(jobs.stream_lookup_answers(spark, sf001), jobs.lookup_products(spark, sf001).toPandas(),
                 ["request_id"])
+
+
+def test_stream_product_sales_any_batch_sizes(spark):
+    """Lines landing as several files (one per micro-batch), repeats spread over them."""
+    import os
+    import tempfile
+    import time
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tests.fixtures import LINES, write_tiny_tables
+
+    folder = write_tiny_tables(tempfile.mkdtemp(prefix="cartlens-land-"))
+    os.remove(os.path.join(folder, "train_lines.parquet"))
+    landing = os.path.join(folder, "train_lines.parquet")
+    os.makedirs(landing)
+    # Made-up extra repeats: a pair seen earlier comes back with another cart position.
+    chunks = [LINES[:7], LINES[7:14] + [(1, 2, 9, 0)], LINES[14:] + [(2, 3, 8, 0), (3, 5, 1, 1)]]
+    schema = pa.schema([("order_id", pa.int64()), ("product_id", pa.int64()), ("add_to_cart_order", pa.int32()),
+                        ("reordered", pa.int32())])
+    for i, rows in enumerate(chunks):
+        cols = list(zip(*rows))
+        pq.write_table(pa.table({f.name: pa.array(list(c), type=f.type) for f, c in zip(schema, cols)}),
+                       os.path.join(landing, f"part-{i}.parquet"))
+        t = time.time() + i
+        os.utime(os.path.join(landing, f"part-{i}.parquet"), (t, t))
+    got = jobs.stream_product_sales(spark, folder)
+    want = jobs.product_sales(spark, folder).select("product_name", "orders", "units", "avg_cart_position",
+                                                    "reorder_rate").toPandas()
+    assert_same(got, want, ["product_name"])
+    assert_same(jobs.stream_product_sales(spark, folder), want, ["product_name"])
