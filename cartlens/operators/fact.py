@@ -97,7 +97,8 @@ def build_fact(tables: Tables, use_prior: bool = True, use_order_time: bool = Tr
     include order_id), and spreads the dimension joins over all tasks even
     when an input file has few row groups.
     """
-    lines = all_lines(tables, use_prior).repartition("order_id")
+    # Raw lines may hold many null ids; spread them by file position, not by order.
+    lines = all_lines(tables, use_prior).repartition("_lfile", "_lrow")
     joined = enrich(lines, tables.products(), tables.aisles(),
                     tables.departments(), tables.order_attributes() if use_order_time else None)
     return clean_and_dedupe(joined)
@@ -110,7 +111,8 @@ def cleaning_report(tables: Tables, fact: DataFrame, use_prior: bool = True,
     Duplicates are counted on the joined rows before any null or blank row is
     dropped, with null ids treated as a value.
     """
-    lines = all_lines(tables, use_prior).repartition("order_id")
+    # Raw lines may hold many null ids; spread them by file position, not by order.
+    lines = all_lines(tables, use_prior).repartition("_lfile", "_lrow")
     joined = enrich(lines, tables.products(), tables.aisles(), tables.departments(),
                     tables.order_attributes() if use_order_time else None)
     loaded = lines.agg(F.count(F.lit(1)).alias("v"))
