@@ -1,4 +1,4 @@
-"""Parameter sets with the defaults of the dashboard this library replaces."""
+"""Parameter sets and their defaults."""
 
 from __future__ import annotations
 

@@ -194,7 +194,7 @@ def merge_into_fact(existing: DataFrame, batch_fact: DataFrame) -> DataFrame:
     return existing.select(*FACT_COLUMNS).unionByName(new_pairs.select(*FACT_COLUMNS))
 
 
-# Reference SQL (DuckDB dialect) over views named like the input tables.
+# Equivalent SQL (DuckDB dialect), an independent statement of the result used by the tests, over views named like the input tables.
 # Row numbers taken straight from a table scan stand for file order.
 _WS = ("[\\t\\n\\x0b\\f\\r\\x1c-\\x1f \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}"
        "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]")

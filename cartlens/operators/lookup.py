@@ -90,7 +90,7 @@ def similar_products(anchors: DataFrame, strategy: DataFrame, k: int = 15) -> Da
             .select(*SIMILAR_COLUMNS))
 
 
-# Reference SQL (DuckDB dialect) over the product-table CTEs.
+# Equivalent SQL (DuckDB dialect), an independent statement of the result used by the tests, over the product-table CTEs.
 def _lookup_prefix() -> str:
     from cartlens.functions.scalars import _DIGITS_FROM, _DIGITS_TO
     from cartlens.operators.fact import _WS

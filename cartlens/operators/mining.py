@@ -232,7 +232,7 @@ def sampled_frequent_pairs(baskets: DataFrame, min_support: float = 0.005, error
             .where(F.col("support") >= min_support).select("items", "support"))
 
 
-# Reference SQL (DuckDB dialect) for baskets, itemsets of up to three items and rules.
+# Equivalent SQL (DuckDB dialect), an independent statement of the result used by the tests, for baskets, itemsets of up to three items and rules.
 def baskets_sql_cte(top_n: int = 100) -> str:
     return f"""
 top_names AS (SELECT product_name FROM strategy WHERE product_rank <= {top_n}),

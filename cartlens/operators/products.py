@@ -157,7 +157,7 @@ def product_strategy(fact: DataFrame, econ: Economics = Economics()) -> DataFram
     return add_scores(product_sales(fact, econ), econ).select(*STRATEGY_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect): the product table from the fact CTE.
+# Equivalent SQL (DuckDB dialect), an independent statement of the result used by the tests,: the product table from the fact CTE.
 def _mode_sql(col: str) -> str:
     return f"""m_{col} AS (
   SELECT product_name, {col} FROM (

@@ -168,7 +168,7 @@ def approx_basket_size_quantiles(sizes: DataFrame, quantiles=(0.5, 0.9, 0.99),
         F.col("basket_size").cast("bigint"))
 
 
-# Reference SQL (DuckDB dialect) over the fact and product-table CTEs.
+# Equivalent SQL (DuckDB dialect), an independent statement of the result used by the tests, over the fact and product-table CTEs.
 def _prefix() -> str:
     from cartlens.operators.fact import FACT_CTE
     from cartlens.operators.products import PRODUCT_STRATEGY_CTE

@@ -16,7 +16,7 @@ def read_csv(spark: SparkSession, path: str, columns: dict[str, str], required:
     """Read a headed CSV file by column name, casting with ``try_cast``.
 
     ``row_limit`` keeps only the first rows in file order, the quick-look cap of
-    the dashboard.  Only empty fields are null; words like "NA" stay text.
+    interactive tools.  Only empty fields are null; words like "NA" stay text.
     """
     raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

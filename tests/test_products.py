@@ -1,4 +1,4 @@
-"""The fact and the product table against reference SQL at the 0.01 sample size."""
+"""The fact and the product table against equivalent SQL at the 0.01 sample size."""
 
 from cartlens.operators import fact as fact_ops
 from cartlens.operators import products as product_ops

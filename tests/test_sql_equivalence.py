@@ -1,4 +1,4 @@
-"""Every query with reference SQL matches it at the 0.01 sample size (DuckDB over the same tables)."""
+"""Every query with equivalent SQL matches it at the 0.01 sample size (DuckDB over the same tables)."""
 
 from __future__ import annotations
 
@@ -46,7 +46,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql,key", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, sql, key):
+def test_matches_equivalent_sql(spark, sf001, name, sql, key):
     assert_same(getattr(jobs, name)(spark, sf001), run_sql(sf001, sql), key)
 
 
