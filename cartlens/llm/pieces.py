@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from .vocabulary import SPACE, Vocabulary, read_model, vocabulary
 
 #: Words whose ids a Python worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 
 class PieceEncoder:

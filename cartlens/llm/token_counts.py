@@ -18,7 +18,7 @@ from .pieces import encoder
 from .vocabulary import read_model, vocabulary
 
 #: Words whose counts a Python worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 #: Characters merged in one array.
 ARRAY_CHARACTERS = 2_000_000
 #: Words of more characters, which would need as many steps, are encoded by backtracking instead.
