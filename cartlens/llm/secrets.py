@@ -65,7 +65,10 @@ def transition_ratios(secrets: DataFrame, ordinary: DataFrame) -> list[float]:
         rows = tokens.where(F.char_length("value") > 1).select(pair).groupBy("pair").count()
         seen = {r["pair"]: r["count"] for r in rows.where(F.col("pair").rlike("^[A-Za-z0-9+/_=-]{2}$")).collect()}
         after = {a: sum(seen.get(a + b, 0) for b in ALPHABET) for a in ALPHABET}
-        models.append([log((seen.get(a + b, 0) + 0.2) / (after[a] + 0.2 * size)) for a in ALPHABET for b in ALPHABET])
+        # rare contexts fall back to how common the next character is at all
+        total = sum(after.values()) + 0.5 * size
+        share = {b: (sum(seen.get(a + b, 0) for a in ALPHABET) + 0.5) / total for b in ALPHABET}
+        models.append([log((seen.get(a + b, 0) + 5 * share[b]) / (after[a] + 5)) for a in ALPHABET for b in ALPHABET])
     return [x - y for x, y in zip(*models, strict=True)]
 
 
@@ -87,10 +90,11 @@ def find_secrets(docs: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame
 
     sure = scanned.select("doc_id", F.explode("base.value").alias("value"))
     texts, secrets = docs.select("doc_id").count(), sure.count()
-    words = F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z0-9+/_=-]{6,}"), F.lit(0))).alias("value")
-    shape = "|".join(p for _, p, group, _, _ in PATTERNS if not group)
-    ordinary = docs.where(uniform("doc_id", F.lit("words")) * texts < TRAIN_TEXTS).select(words).where(
-        ~F.col("value").rlike(shape) & ~F.col("value").rlike(r"(?i)(password|passwd|secret|token|api_?key)="))
+    plain = F.col("text")
+    for _, pattern, *_ in PATTERNS:
+        plain = F.regexp_replace(plain, pattern, " ")
+    words = F.explode(F.regexp_extract_all(plain, F.lit("[A-Za-z0-9+/_=-]{6,}"), F.lit(0))).alias("value")
+    ordinary = docs.where(uniform("doc_id", F.lit("words")) * texts < TRAIN_TEXTS).select(words)
     ratios = transition_ratios(sure.where(uniform("doc_id", "value") * secrets < TRAIN_SECRETS).select("value"), ordinary)
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
 

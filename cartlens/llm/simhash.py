@@ -152,6 +152,8 @@ def near_links(prints: DataFrame, max_bits: int, block_rows: int = BLOCK_ROWS) -
     """
     spark = with_python(prints)
     rows = prints.count()
+    if rows < 2:
+        return spark.createDataFrame([], "a long, b long")
     sample = (prints.where(F.pmod(F.xxhash64("fp"), F.lit(rows // PLAN_ROWS + 1)) == 0)
               .limit(2 * PLAN_ROWS).toPandas()["fp"].to_numpy(np.int64).view(np.uint64))
     signed = lambda x: x - (1 << BITS) if x >> (BITS - 1) else x
@@ -194,8 +196,7 @@ def near_links(prints: DataFrame, max_bits: int, block_rows: int = BLOCK_ROWS) -
         yield links(rest_keys, rest)
 
     return (blocked.repartition("key").sortWithinPartitions("key")
-            .mapInPandas(search, "a long, b long").distinct() if rows > 1
-            else spark.createDataFrame([], "a long, b long"))
+            .mapInPandas(search, "a long, b long").distinct())
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
