@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions import strip_text
-from cartlens.operators.joins import bounded_broadcast
 from cartlens.sources.tables import ORDER_ATTRIBUTES, Tables, with_line_numbers
 
 FACT_COLUMNS = [
@@ -33,7 +32,7 @@ def tag_lines(lines: DataFrame, source_rank: int) -> DataFrame:
 def all_lines(tables: Tables, use_prior: bool = True) -> DataFrame:
     """Latest-order lines (rank 0) followed by earlier-order lines (rank 1)."""
     lines = tag_lines(tables.train_lines(), 0)
-    if use_prior:
+    if use_prior and tables.exists("prior_lines"):
         lines = lines.unionByName(tag_lines(tables.prior_lines(), 1))
     return lines
 
@@ -42,14 +41,15 @@ def enrich(lines: DataFrame, products: DataFrame, aisles: DataFrame | None,
            departments: DataFrame | None, orders: DataFrame | None) -> DataFrame:
     """Left-join lines to the dimensions, keeping each dimension row's file position.
 
-    The product catalogue and the two small code tables are broadcast when
-    their size is within bound, so the best-selling product (a tenth of all
-    lines) never becomes one hot shuffle partition.  Order headers are as
+    Spark broadcasts the product catalogue while it is below the session's
+    broadcast threshold in bytes, so the best-selling product (a tenth of all
+    lines) doesn't become one hot shuffle partition; beyond that, adaptive
+    execution splits the partition.  Order headers are as
     many as orders and join through a shuffle on order_id.
     """
     prod = products.select("product_id", "product_name", "aisle_id", "department_id",
                            F.col("_file").alias("_pfile"), F.col("_row").alias("_prow"))
-    df = lines.join(bounded_broadcast(prod), "product_id", "left")
+    df = lines.join(prod, "product_id", "left")
     if aisles is not None:
         df = df.join(F.broadcast(aisles.select("aisle_id", "aisle")), "aisle_id", "left")
     else:
@@ -187,10 +187,10 @@ def validated_lines(tables: Tables) -> DataFrame:
     return train.unionByName(prior).withColumn("reason", failure_reason())
 
 
-def merge_into_fact(existing: DataFrame, batch_fact: DataFrame) -> DataFrame:
-    """Existing fact rows unchanged, plus batch pairs not yet present (anti join)."""
-    new_pairs = batch_fact.join(existing.select("order_id", "product_id"), ["order_id", "product_id"], "left_anti")
-    return existing.select(*FACT_COLUMNS).unionByName(new_pairs.select(*FACT_COLUMNS))
+def new_fact_rows(existing: DataFrame, batch_fact: DataFrame) -> DataFrame:
+    """Rows of ``batch_fact`` whose (order, product) pair the existing fact lacks."""
+    known = existing.select("order_id", "product_id")
+    return batch_fact.join(known, ["order_id", "product_id"], "left_anti").select(*FACT_COLUMNS)
 
 
 # Equivalent SQL (DuckDB dialect), an independent statement of the result used by the tests, over views named like the input tables.

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions import digits_to_long, strip_text
-from cartlens.operators.joins import bounded_broadcast
 
 LOOKUP_COLUMNS = ["request_id", "status", "product_name", "units", "orders", "product_class", "class_letter",
                   "retail_action", "restock_priority", "markdown_risk", "reorder_pct"]
@@ -32,7 +31,7 @@ def lookup_products(requests: DataFrame, products: DataFrame, strategy: DataFram
     req = requests.select("request_id", code.alias("_code"), strip_text("product_name").alias("_typed"))
     req = req.withColumn("_id", F.when(F.col("_code") != "", digits_to_long(F.col("_code"))))
     by_code = F.col("_code").isNotNull() & (F.col("_code") != "") & F.col("_code").rlike("^\\p{Nd}+$")
-    ids = bounded_broadcast(first_name_per_id(products))
+    ids = first_name_per_id(products)
     joined = req.join(ids, "_id", "left")
     chosen_flag = F.when(by_code, F.coalesce(F.col("_id_found"), F.lit(False))).otherwise(
         F.col("_typed").isNotNull() & (F.col("_typed") != ""))
@@ -41,7 +40,7 @@ def lookup_products(requests: DataFrame, products: DataFrame, strategy: DataFram
     strat = strategy.select(
         F.col("product_name").alias("_name"), "units", "orders", "product_class", "retail_action",
         "restock_priority", "markdown_risk", "reorder_rate", F.lit(True).alias("_sold"))
-    out = joined.join(bounded_broadcast(strat), "_name", "left")
+    out = joined.join(strat, "_name", "left")
     no_match = ~F.col("_has") | (F.col("_name") == "")
     status = (F.when(no_match, F.lit("no match"))
                .when(F.col("_sold").isNull(), F.lit("not sold"))

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.config import SWEEP_SUPPORTS, Mining
-from cartlens.operators.joins import bounded_broadcast
 from cartlens.runtime import ensure_checkpoint_dir
 
 RULE_COLUMNS = ["rule_rank", "rule", "antecedents", "consequents", "antecedent_support", "consequent_support",
@@ -79,7 +78,7 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, max_len: int = 3,
     f1 = _frequent(singles.groupBy("item").agg(F.sum("w").alias("freq")), n, min_support).checkpoint()
     levels = [f1.select(F.array("item").alias("items"), "freq", "support")]
     # Per basket, the frequent 1-sets it holds, with the position of their last item.
-    keep = bounded_broadcast(f1.select("item"))
+    keep = f1.select("item")
     cur = (wb.select("items", "w", F.posexplode("items").alias("last", "item"))
            .join(keep, "item", "left_semi")
            .select("items", "w", F.array("item").alias("set"), "last"))
@@ -94,7 +93,7 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, max_len: int = 3,
             break
         levels.append(fk.select(F.col("set").alias("items"), "freq", "support"))
         if k < max_len:
-            cur = ext.join(bounded_broadcast(fk.select("set")), "set", "left_semi")
+            cur = ext.join(fk.select("set"), "set", "left_semi")
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
@@ -144,7 +143,7 @@ def association_rules(itemsets: DataFrame, min_confidence: float = 0.05, min_lif
     table is bounded by the mining parameters (top_n and max_len), not by
     the data, and is broadcast when within the size bound.
     """
-    sup = bounded_broadcast(itemsets.select(F.col("items").alias("_k"), F.col("support").alias("_s")))
+    sup = itemsets.select(F.col("items").alias("_k"), F.col("support").alias("_s"))
     multi = itemsets.where(F.col("item_count") >= 2)
     splits = multi.select("items", "support",
                           F.explode(F.expr("sequence(1, shiftleft(1, item_count) - 2)")).alias("m"))
@@ -206,18 +205,18 @@ def sample_size_for(error: float, failure: float = 1e-6) -> int:
 
 
 def sampled_frequent_pairs(baskets: DataFrame, min_support: float = 0.005, error: float = 0.002,
-                           seed: int = 42) -> DataFrame:
+                           seed: int = 42, sample_size: int | None = None) -> DataFrame:
     """Pairs whose support, estimated on a uniform hash sample of baskets, reaches ``min_support``.
 
-    The sample holds about ``sample_size_for(error)`` baskets (all of them
-    when there are fewer), so each estimate is within ``error`` of the exact
+    The sample holds about ``sample_size`` baskets, by default ``sample_size_for(error)`` (all
+    of them when there are fewer), so each estimate is within ``error`` of the exact
     support with high probability; pairs are counted on the weighted sample.
     """
     n = baskets.count()
     schema = "items array<string>, support double"
     if n == 0:
         return baskets.sparkSession.createDataFrame([], schema)
-    fraction = min(1.0, sample_size_for(error) / n)
+    fraction = min(1.0, (sample_size or sample_size_for(error)) / n)
     picked = F.abs(F.xxhash64(F.lit(seed), "order_id")) % F.lit(1_000_000) < F.lit(int(fraction * 1_000_000))
     sample = baskets.where(picked) if fraction < 1.0 else baskets
     m = sample.count()

@@ -118,11 +118,14 @@ def add_scores(sales: DataFrame, econ: Economics = Economics()) -> DataFrame:
     come out the same everywhere.
     """
     maxima = sales.agg(max1("units").alias("_mu"), max1("orders").alias("_mo"),
-                       max1("avg_cart_position").alias("_mp"), max1("estimated_profit").alias("_mpr"))
+                       max1("avg_cart_position").alias("_mp"), max1("estimated_profit").alias("_mpr"),
+                       F.count("avg_cart_position").alias("_np"))
     rr = F.coalesce(F.col("reorder_rate"), F.lit(0.0))
     is_c = F.when(F.col("product_class") == CLASS_C, F.lit(20.0)).otherwise(F.lit(0.0))
     is_b = F.when(F.col("product_class") == CLASS_B, F.lit(15.0)).otherwise(F.lit(0.0))
-    pos = F.lit(1.0) - F.col("avg_cart_position") / F.col("_mp")
+    # lines without any cart position score in the middle
+    no_position = F.col("_np") == 0
+    pos = F.when(no_position, 0.5).otherwise(F.lit(1.0) - F.col("avg_cart_position") / F.col("_mp"))
     order_share = F.coalesce(F.col("order_share"), F.lit(0.0))
     restock = F.col("units") / F.col("_mu") * 55 + rr * 25 + F.col("orders") / F.col("_mo") * 20
     markdown = (F.lit(1.0) - F.col("units") / F.col("_mu")) * 55 + (F.lit(1.0) - rr) * 25 + is_c
@@ -144,7 +147,7 @@ def add_scores(sales: DataFrame, econ: Economics = Economics()) -> DataFrame:
             .withColumn("promo_discount_cost", F.col("promo_revenue_gain") * F.lit(econ.discount))
             .withColumn("promo_profit_gain", F.col("promo_revenue_gain") * F.lit(econ.margin)
                         - F.col("promo_discount_cost"))
-            .drop("_mu", "_mo", "_mp", "_mpr"))
+            .drop("_mu", "_mo", "_mp", "_mpr", "_np"))
 
 
 def product_scores(sales: DataFrame, econ: Economics = Economics()) -> DataFrame:

@@ -448,19 +448,24 @@ def order_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_lines_into_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact from earlier-order lines, then the latest-order lines merged in (new pairs only).
+    """Merge the latest-order lines into a stored fact of the earlier ones (new pairs only).
 
-    The merged fact replaces the stored one as a new committed version;
-    merging the same batch again adds nothing.
+    The fact is a folder of parts that readers see together.  It is built once
+    from the earlier-order lines; each merge appends one part with the pairs it
+    lacks, in one commit, so old rows are neither rewritten nor ever missing.
+    Merging the same lines again adds nothing.
     """
     tables = Tables(spark, data_dir)
-    existing = store(fact_ops.clean_and_dedupe(fact_ops.enrich(
-        fact_ops.tag_lines(tables.prior_lines(), 1), tables.products(), tables.aisles(), tables.departments(),
-        tables.order_attributes())), spark, data_dir, "merged_fact")
-    batch = fact_ops.clean_and_dedupe(fact_ops.enrich(
-        fact_ops.tag_lines(tables.train_lines(), 0), tables.products(), tables.aisles(), tables.departments(),
-        tables.order_attributes()))
-    return store(fact_ops.merge_into_fact(existing, batch), spark, data_dir, "merged_fact")
+    folder = output_path(spark, data_dir, "merged_fact")
+    parts = lambda: [f"{folder}/{v}" for v in runtime.committed_versions(spark, folder)]
+    cleaned = lambda lines, rank: fact_ops.clean_and_dedupe(fact_ops.enrich(
+        fact_ops.tag_lines(lines, rank), tables.products(), tables.aisles(), tables.departments(),
+        tables.order_attributes())).select(*fact_ops.FACT_COLUMNS)
+    if not parts():
+        runtime.write_version(cleaned(tables.prior_lines(), 1), folder)
+    added = fact_ops.new_fact_rows(spark.read.parquet(*parts()), cleaned(tables.train_lines(), 0))
+    runtime.write_version(added, folder)
+    return spark.read.parquet(*parts())
 
 
 def _refresh_builders(spark, data_dir) -> dict:

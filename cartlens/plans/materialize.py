@@ -19,6 +19,8 @@ from cartlens.operators import fact as fact_ops
 from cartlens.operators import products as product_ops
 from cartlens.sources.tables import Tables
 
+#: Part of every stored table's path; raise it when the layout or the logic of a stored table changes.
+LAYOUT = 2
 FACT_INPUTS = ("train_lines", "prior_lines", "products", "aisles", "departments", "basket_orders")
 
 
@@ -43,7 +45,8 @@ def input_fingerprint(spark: SparkSession, tables: Tables, names=FACT_INPUTS) ->
 
 
 def _cached(spark: SparkSession, tables: Tables, name: str, build) -> DataFrame:
-    base = f"{runtime.shared_root(spark)}/cache/{runtime.input_tag(tables.data_dir)}/{name}"
+    runtime.ensure_checkpoint_dir(spark)
+    base = f"{runtime.shared_root(spark)}/cache-{LAYOUT}/{runtime.input_tag(tables.data_dir)}/{name}"
     path = f"{base}/{input_fingerprint(spark, tables)}"
     if not runtime.path_exists(spark, f"{path}/_SUCCESS"):
         build().write.mode("overwrite").parquet(path)
@@ -76,7 +79,7 @@ def stored_itemsets(spark: SparkSession, data_dir: str, params) -> DataFrame:
     """Frequent itemsets for the mining parameters, built once per input state."""
     from cartlens.operators import mining
     tables = Tables(spark, data_dir)
-    key = f"itemsets-{params.top_n}-{params.min_support}-{params.max_len}"
+    key = f"itemsets-{params.algorithm}-{params.top_n}-{params.min_support}-{params.max_len}"
     return _cached(spark, tables, key, lambda: mining.mine_itemsets(
         stored_baskets(spark, data_dir, params.top_n), params))
 
@@ -112,7 +115,7 @@ def stored_predictions(spark: SparkSession, data_dir: str, params) -> tuple[Data
     from cartlens.operators import models
     tables = Tables(spark, data_dir)
     key = f"models-{params.seed}-{params.test_fraction}-{params.knn_k}"
-    imp_path = f"{runtime.shared_root(spark)}/cache/{runtime.input_tag(data_dir)}/{key}-importances/" \
+    imp_path = f"{runtime.shared_root(spark)}/cache-{LAYOUT}/{runtime.input_tag(data_dir)}/{key}-importances/" \
                f"{input_fingerprint(spark, tables)}"
     holder = {}
 

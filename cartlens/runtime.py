@@ -46,8 +46,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         spark.sparkContext.setCheckpointDir(conf_dir)
-    else:
-        shared_root(spark)
+        return
+    root = shared_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root + "/checkpoints")
 
 
 def input_tag(path: str) -> str:

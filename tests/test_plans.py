@@ -20,7 +20,7 @@ def _plan(df) -> str:
 
 def test_fact_plan_is_one_shuffle_of_lines(spark, sf001):
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
     try:
         plan = _plan(fact_ops.build_fact(Tables(spark, sf001)))
     finally:
