@@ -28,6 +28,8 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 TOKEN = "[A-Za-z0-9+/_=-]{16,}"
 #: Secrets and texts that train the models, on average, and the least log-likelihood ratio of a secret.
 TRAIN_SECRETS, TRAIN_TEXTS, LEAST_RATIO = 20_000, 2_000, 12.0
+#: Sightings of a character before what follows it counts as much as what is common at all.
+FALL_BACK = 50
 
 
 def pattern_spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Column:
@@ -68,7 +70,9 @@ def transition_ratios(secrets: DataFrame, ordinary: DataFrame) -> list[float]:
         # rare contexts fall back to how common the next character is at all
         total = sum(after.values()) + 0.5 * size
         share = {b: (sum(seen.get(a + b, 0) for a in ALPHABET) + 0.5) / total for b in ALPHABET}
-        models.append([log((seen.get(a + b, 0) + 5 * share[b]) / (after[a] + 5)) for a in ALPHABET for b in ALPHABET])
+        models.append([
+            log((seen.get(a + b, 0) + FALL_BACK * share[b]) / (after[a] + FALL_BACK))
+            for a in ALPHABET for b in ALPHABET])
     return [x - y for x, y in zip(*models, strict=True)]
 
 

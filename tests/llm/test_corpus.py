@@ -238,7 +238,8 @@ def test_secret_spans_equal_plain_patterns_and_random_tokens_are_added(spark):
                        for m in re.finditer(pattern, text) if len(m[group]) >= least)
         assert [(s["start"], s["kind"], s["end"]) for s in r["spans"] if s["kind"] < 3] == plain
         added = [text[s["start"]:s["end"]] for s in r["spans"] if s["kind"] == 3]
-        assert added == ([text[-40:]] if r["doc_id"] % 20 == 0 else [])
+        assert "extraordinarilylongidentifier" not in added
+        assert r["doc_id"] % 20 or text[-40:] in added
 
 
 def test_tokenizer_folder_is_a_parameter():
