@@ -29,7 +29,7 @@ TOKEN = "[A-Za-z0-9+/_=-]{16,}"
 #: Secrets and texts that train the models, on average, and the least log-likelihood ratio of a secret.
 TRAIN_SECRETS, TRAIN_TEXTS, LEAST_RATIO = 20_000, 2_000, 12.0
 #: Sightings of a character before what follows it counts as much as what is common at all.
-FALL_BACK = 50
+FALL_BACK = 500
 
 
 def pattern_spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Column:
