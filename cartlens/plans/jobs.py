@@ -26,7 +26,7 @@ from cartlens.operators.knn import knn_votes
 from cartlens.operators import reports as report_ops
 from cartlens.plans import materialize, pipeline
 from cartlens.sources.csv import export_csv
-from cartlens.sources.tables import Tables
+from cartlens.sources.tables import MinimalExtract, Tables
 from cartlens.streaming import jobs as stream_jobs
 
 ECON = Economics()
@@ -82,6 +82,16 @@ def product_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.orderBy("product_rank")
 
 
+def strategy_from_minimal_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product table of a shop that delivers only order lines without details, and product names.
+
+    Without reorder flags the reorder rate counts as 0, and without cart
+    positions every product scores in the middle for its position.
+    """
+    fact = store(fact_ops.build_fact(MinimalExtract(spark, data_dir)), spark, data_dir, "minimal_fact")
+    return product_ops.product_strategy(fact, ECON).withColumn("reorder_rate", F.coalesce("reorder_rate", F.lit(0.0)))
+
+
 # ---------------------------------------------------------------- reports
 
 

@@ -130,3 +130,18 @@ class Tables:
 
     def lookups(self) -> DataFrame:
         return self._read("lookup_requests", LOOKUPS, ("request_id",), ordered=True)
+
+
+class MinimalExtract(Tables):
+    """A folder of which only the ids of the latest-order lines and the product names are used."""
+
+    def exists(self, name: str) -> bool:
+        return name in ("train_lines", "products") and super().exists(name)
+
+    def train_lines(self, ordered: bool = True) -> DataFrame:
+        return (super().train_lines(ordered).withColumn("add_to_cart_order", F.lit(None).cast("int"))
+                .withColumn("reordered", F.lit(None).cast("int")))
+
+    def products(self, ordered: bool = True) -> DataFrame:
+        return (super().products(ordered).withColumn("aisle_id", F.lit(None).cast("int"))
+                .withColumn("department_id", F.lit(None).cast("int")))

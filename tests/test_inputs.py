@@ -60,6 +60,16 @@ def test_products_without_cart_positions_score_in_the_middle(spark):
     assert found.count() > 0 and found.where("bundle_potential is null").isEmpty()
 
 
+def test_strategy_from_ids_and_names_alone(spark):
+    folder = tiny("minimal")  # its earlier orders have no lines
+    columns = ["product_name", "orders", "units", "product_rank", "product_class"]
+    found, whole = jobs.strategy_from_minimal_extract(spark, folder), jobs.product_strategy(spark, folder)
+    assert sorted(map(tuple, found.select(*columns).collect())) == sorted(map(tuple, whole.select(*columns).collect()))
+    row = found.where("product_name = 'Banana'").first()
+    assert (row["reorder_rate"], row["avg_cart_position"], row["aisle"], row["department_id"]) == (0, None, None, None)
+    assert found.where("bundle_potential is null").isEmpty()
+
+
 def test_classifiers_without_reorder_flags_return_no_rows(spark):
     assert jobs.reorder_predictions(spark, without_column(tiny("flags"), "reordered")).isEmpty()
 
