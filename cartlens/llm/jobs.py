@@ -73,10 +73,9 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_labelled(spark: SparkSession, data_dir: str, docs: DataFrame) -> DataFrame:
-    """Those of ``docs`` that the labels table rates, with ``wanted``."""
+    """A bounded sample of those of ``docs`` that the labels table rates, with ``wanted``."""
     labels = read_table(spark, data_dir, "labels").where("quality is not null")
-    return docs.select("doc_id", "text").join(
-        labels.groupBy("doc_id").agg((F.min("quality") == 1).alias("wanted")), "doc_id")
+    return quality.training_texts(docs, labels.groupBy("doc_id").agg((F.min("quality") == 1).alias("wanted")))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

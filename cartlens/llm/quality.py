@@ -37,27 +37,37 @@ def hashed_grams(text: str | None) -> np.ndarray:
     return mixed * np.uint32(0x85EBCA6B) >> np.uint32(18)
 
 
-def log_ratios(labelled: DataFrame, train_rows: int = TRAIN_ROWS) -> np.ndarray:
+def training_texts(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> DataFrame:
+    """Texts that train the two models: ``doc_id, text, wanted``.
+
+    ``labels`` has one row per ``doc_id``, with ``wanted``.  About ``rows`` labels
+    of each kind are picked by a hash of their ids before any text is looked up,
+    so what is broadcast is bounded by ``rows`` and no text is shuffled.
+    """
+    sizes = {r["wanted"]: r["count"] for r in labels.groupBy("wanted").count().collect()}
+    share = F.when(F.col("wanted"), rows / sizes.get(True, 1)).otherwise(rows / sizes.get(False, 1))
+    picked = labels.where(uniform("doc_id", F.lit("quality")) < share).select("doc_id", "wanted")
+    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+
+
+def log_ratios(labelled: DataFrame) -> np.ndarray:
     """Per hashed n-gram, the log of its probability in target texts over that in raw texts.
 
-    ``labelled`` has ``doc_id, text, wanted``.  About ``train_rows`` texts of each
-    kind are used, picked by a hash of their ids.  All zero if a kind is missing.
+    ``labelled`` has ``text, wanted``; every row with both counts.  All zero if a
+    kind is missing.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[bool, np.ndarray] = {}
         for batch in batches:
-            for wanted, part in batch.groupby("wanted"):
-                total = np.zeros(FEATURES, np.int64)
-                for text in part["text"]:
-                    total += np.bincount(hashed_grams(text), minlength=FEATURES)
-                yield pd.DataFrame({"wanted": wanted, "gram": np.arange(FEATURES), "seen": total})
+            for wanted, text in zip(batch["wanted"], batch["text"], strict=True):
+                total = totals.setdefault(bool(wanted), np.zeros(FEATURES, np.int64))
+                total += np.bincount(hashed_grams(text), minlength=FEATURES)
+        for wanted, total in totals.items():
+            grams = np.flatnonzero(total)
+            yield pd.DataFrame({"wanted": wanted, "gram": grams, "seen": total[grams]})
 
     with_python(labelled)
-    rows = labelled.where("wanted is not null and text is not null")
-    sizes = {r["wanted"]: r["count"] for r in rows.groupBy("wanted").count().collect()}
-    if len(sizes) < 2:
-        return np.zeros(FEATURES)
-    share = F.when(F.col("wanted"), train_rows / sizes[True]).otherwise(train_rows / sizes[False])
-    seen = (rows.where(uniform("doc_id", F.lit("quality")) < share).select("wanted", "text")
+    seen = (labelled.where("wanted is not null and text is not null").select("wanted", "text")
             .mapInPandas(count, "wanted boolean, gram int, seen long")
             .groupBy("wanted", "gram").agg(F.sum("seen").alias("seen")).toPandas())
     model = {}
@@ -105,9 +115,8 @@ def kth_largest(df: DataFrame, column: str, k: int, few: int = 10_000) -> float
     return sorted((v[0] for v in values), reverse=True)[k - 1]
 
 
-def select_quality(docs: DataFrame, labelled: DataFrame, noise: float = 0.25, seed: int = 5,
-                   train_rows: int = TRAIN_ROWS) -> DataFrame:
-    """Draw the documents that are worth keeping.
+def select_quality(docs: DataFrame, labelled: DataFrame, noise: float = 0.25, seed: int = 5) -> DataFrame:
+    """Draw the documents that are worth keeping, by models learned from ``labelled`` (``text, wanted``).
 
     Returns one row per row of ``docs``: ``doc_id, log_weight, dice`` (the weight
     with its Gumbel noise) and ``kept``.  As many documents are drawn as are at
@@ -119,7 +128,7 @@ def select_quality(docs: DataFrame, labelled: DataFrame, noise: float = 0.25, se
     the last place are all kept, so repeated rows share their fate.
     """
     with_python(docs)
-    ratios = log_ratios(labelled, train_rows)
+    ratios = log_ratios(labelled)
     gumbel = -F.log(-F.log((uniform("doc_id", F.lit(seed)) + 2.0 ** -54)))
     weighed = saved(docs.select("doc_id", log_weight(F.col("text"), ratios).alias("log_weight"))
                     .withColumn("dice", F.col("log_weight") + noise * gumbel))
