@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from .vocabulary import SPACE, Vocabulary, read_model, vocabulary
 
 #: Words whose ids a Python worker remembers.
-REMEMBERED = 150_000
+REMEMBERED = 60_000
 
 
 class PieceEncoder:
@@ -158,10 +158,11 @@ def encode(text: Column, model_path: str | None = None) -> Column:
     @F.arrow_udf("array<int>")
     def piece_ids(texts: pa.Array) -> pa.Array:
         pieces = encoder(model)
-        found = [pieces.encode(t.as_py()) for t in texts]
-        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        flat = np.frombuffer(b"".join(memoryview(x).cast("B") for x in found), np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
+        ids, ends = array("i"), array("i", [0])
+        for text in texts:
+            ids.extend(pieces.encode(text.as_py()))
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(np.frombuffer(ends, np.int32)), pa.array(np.asarray(ids, np.int32)))
 
     return piece_ids.asNondeterministic()(text)  # keeps Spark from encoding once per use of the ids
 
@@ -202,7 +203,7 @@ def decode(ids: Column, model_path: str | None = None) -> Column:
     @F.arrow_udf("string")
     def piece_text(rows: pa.Array) -> pa.Array:
         pieces = decoder(model)
-        return pa.array([pieces.decode(row.values.to_numpy().tolist()) if row.is_valid else "" for row in rows],
-                        pa.string())
+        texts = (pieces.decode(row.values.to_numpy().tolist()) if row.is_valid else "" for row in rows)
+        return pa.array(texts, pa.string(), size=len(rows))
 
     return piece_text(ids)
