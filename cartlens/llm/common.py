@@ -28,6 +28,19 @@ def with_python(df: DataFrame) -> SparkSession:
     return df.sparkSession
 
 
+def text_batches(df: DataFrame, size: str = "8m") -> DataFrame:
+    """``df``, made ready for functions that turn whole texts into arrays or texts of the same length.
+
+    Several copies of a batch exist at a time, in Spark and in the Python
+    workers, so its size is set to ``size`` bytes unless the session has its own
+    ``spark.sql.execution.arrow.maxBytesPerBatch``.
+    """
+    spark, setting = with_python(df), "spark.sql.execution.arrow.maxBytesPerBatch"
+    if setting not in spark.conf.getAll:
+        spark.conf.set(setting, size)
+    return df
+
+
 def word_count(text: Column) -> Column:
     """Number of maximal runs of anything but ASCII white space; 0 for null."""
     return F.size(F.filter(F.split(F.coalesce(text, F.lit("")), BLANKS), lambda w: w != "")).cast("long")

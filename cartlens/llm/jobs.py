@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import exact, language, language_model, mixing, neighbours, pieces, quality, secrets, simhash, token_counts
-from .common import read_table, training_side
+from .common import read_table, text_batches, training_side
 
 
 def _sha256(text: Column) -> Column:
@@ -34,7 +34,7 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded to SentencePiece ids and decoded again, as digests."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = text_batches(read_table(spark, data_dir, "documents"))
     coded = docs.select("doc_id", pieces.encode(F.col("text")).alias("ids"))
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         _sha256(F.array_join("ids", ",")).alias("ids_sha256"),
@@ -66,7 +66,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of tokens of every document, and whether it exceeds a context of 4,096."""
-    docs = read_table(spark, data_dir, "documents").withColumn("text", F.coalesce("text", F.lit("")))
+    docs = text_batches(read_table(spark, data_dir, "documents")).withColumn("text", F.coalesce("text", F.lit("")))
     counted = docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
                           token_counts.count_tokens(F.col("text")).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > 4096)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.llm import exact, jobs, mixing, pieces, quality, simhash
-from cartlens.llm.common import read_table
+from cartlens.llm.common import read_table, text_batches
 from cartlens.runtime import shared_root
 
 
@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document of the mix."""
-    return docs.select("doc_id", "source", pieces.encode(F.col("text")).alias("ids")) \
+    return text_batches(docs).select("doc_id", "source", pieces.encode(F.col("text")).alias("ids")) \
         .withColumn("n_tokens", F.size("ids"))
 
 
