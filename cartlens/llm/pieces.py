@@ -10,9 +10,7 @@ from which the text can't be finished, so each is given up at most once.
 
 from __future__ import annotations
 
-from array import array
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -23,7 +21,11 @@ from pyspark.sql import functions as F
 from .vocabulary import SPACE, Vocabulary, read_model, vocabulary
 
 #: Words whose ids a Python worker remembers.
-REMEMBERED = 60_000
+REMEMBERED = 120_000
+#: Pairs of pieces that a Python worker remembers to fit or not.
+REMEMBERED_PAIRS = 200_000
+#: Bytes of an id where ids are kept as bytes.
+ID_BYTES = 4
 
 
 class PieceEncoder:
@@ -31,8 +33,11 @@ class PieceEncoder:
 
     def __init__(self, words: Vocabulary) -> None:
         self.words = words
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.earlier: dict[str, tuple[int, ...]] = {}
+        pack = lambda i: np.int32(i).tobytes()
+        self.packed = {piece: pack(i) for piece, i in words.ids.items()}
+        self.packed_bytes = list(map(pack, words.byte_ids))
+        self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         self.fits: dict[tuple[str, str], bool] = {}
         self.automaton = ahocorasick.Automaton()
         #: Per piece its own merges in order: the rank of each, and the first and last symbol at that time.
@@ -73,9 +78,6 @@ class PieceEncoder:
         Merges both again side by side, best rank first and leftmost on ties; they
         fit if the symbols that meet in the middle are never the next to merge.
         """
-        pair = (left, right)
-        if (found := self.fits.get(pair)) is not None:
-            return found
         ranks, none = self.words.ranks, len(self.words.ranks)
         before, after, i, j = self.merges[left], self.merges[right], 0, 0
         while True:
@@ -91,9 +93,9 @@ class PieceEncoder:
                 i += 1
             else:
                 j += 1
-        if len(self.fits) >= REMEMBERED:
+        if len(self.fits) >= REMEMBERED_PAIRS:
             self.fits.clear()
-        self.fits[pair] = found
+        self.fits[left, right] = found
         return found
 
     def run(self, text: str) -> list[str]:
@@ -101,37 +103,53 @@ class PieceEncoder:
         longest: dict[int, str] = {}
         for end, (back, piece) in self.automaton.iter(text):
             longest[end - back] = piece
+        fits, size = self.fits.get, len(text)
         found: list[str] = []
-        position, failed, piece = 0, bytearray(len(text) // 8 + 1), longest[0]
-        while position < len(text):
+        position, piece, last = 0, longest[0], ""
+        failed = b""  # allocated by the first failure, which most words don't have
+        while position < size:
             end = position + len(piece)
-            if not failed[end >> 3] >> (end & 7) & 1 and (not found or self.compatible(found[-1], piece)):
+            if failed and failed[end >> 3] >> (end & 7) & 1:
+                fit = False
+            elif last:
+                fit = fits((last, piece))
+                if fit is None:
+                    fit = self.compatible(last, piece)
+            else:
+                fit = True
+            if fit:
                 found.append(piece)
-                position = end
-                piece = longest.get(end, "")
+                position, last, piece = end, piece, longest.get(end, "")
             elif shorter := self.shorter[piece]:
                 piece = shorter
             else:
+                failed = failed or bytearray(size // 8 + 1)
                 failed[position >> 3] |= 1 << (position & 7)
                 piece = found.pop()
+                last = found[-1] if found else ""
                 position -= len(piece)
         return found
 
-    def part(self, text: str) -> tuple[int, ...]:
-        """Ids of one part of a text; characters that the model lacks become the ids of their bytes."""
+    def part(self, text: str) -> bytes:
+        """Ids of one part of a text, ``ID_BYTES`` bytes each.
+
+        Characters that the model lacks become the ids of their bytes.
+        """
+        if text in self.merges:
+            return self.packed[text]
         if self.words.characters.issuperset(text):
-            return tuple(map(self.words.ids.__getitem__, self.run(text)))
+            return b"".join(map(self.packed.__getitem__, self.run(text)))
         ids, start = [], 0
         for i, c in enumerate(text + "\0"):
             if c not in self.words.characters:
                 if i > start:
-                    ids.extend(map(self.words.ids.__getitem__, self.run(text[start:i])))
+                    ids.extend(map(self.packed.__getitem__, self.run(text[start:i])))
                 if i < len(text):
-                    ids.extend(map(self.words.byte_ids.__getitem__, c.encode()))
+                    ids.extend(map(self.packed_bytes.__getitem__, c.encode()))
                 start = i + 1
-        return tuple(ids)
+        return b"".join(ids)
 
-    def encode(self, text: str | None) -> array:
+    def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text."""
         parts = self.words.parts(text)
         if len(self.known) > REMEMBERED:
@@ -139,7 +157,7 @@ class PieceEncoder:
         known, earlier = self.known, self.earlier
         for part in set(parts).difference(known):
             known[part] = earlier.get(part) or self.part(part)
-        return array("i", chain.from_iterable(map(known.__getitem__, parts)))
+        return np.frombuffer(b"".join(map(known.__getitem__, parts)), np.int32)
 
 
 @lru_cache(maxsize=2)
@@ -158,11 +176,10 @@ def encode(text: Column, model_path: str | None = None) -> Column:
     @F.arrow_udf("array<int>")
     def piece_ids(texts: pa.Array) -> pa.Array:
         pieces = encoder(model)
-        ids, ends = array("i"), array("i", [0])
-        for text in texts:
-            ids.extend(pieces.encode(text.as_py()))
-            ends.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(np.frombuffer(ends, np.int32)), pa.array(np.asarray(ids, np.int32)))
+        ids = [pieces.encode(text.as_py()) for text in texts]
+        ends = np.cumsum([0, *map(len, ids)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                        pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
 
     return piece_ids.asNondeterministic()(text)  # keeps Spark from encoding once per use of the ids
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .pieces import encoder
+from .pieces import ID_BYTES, encoder
 from .vocabulary import read_model, vocabulary
 
 #: Words whose counts a Python worker remembers.
@@ -113,7 +113,7 @@ class MergeCounter:
             if new := list(set().union(*parts).difference(known)):
                 short = [w for w in new if len(w) <= LONG_WORD]
                 known.update(zip(short, self.merge(short).tolist(), strict=True))
-                known.update((w, len(encoder(self.model).part(w))) for w in new if len(w) > LONG_WORD)
+                known.update((w, len(encoder(self.model).part(w)) // ID_BYTES) for w in new if len(w) > LONG_WORD)
             out += [sum(map(known.__getitem__, p)) for p in parts]
             start = stop
         return out
