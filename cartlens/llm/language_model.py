@@ -2,33 +2,35 @@
 
 Every word is drawn in the restaurant of the word before it.  Customers sit at
 tables that serve words; each new table is a customer of the parent restaurant,
-which all contexts share.  Gibbs sweeps seat all customers anew, restaurant by
-restaurant, given the parent's distribution, and then the parent's own customers.
-The predictive probabilities of several sweeps are averaged.
+which all contexts share.  Every word has a restaurant of its own, so what the
+model knows about word order grows with the corpus.
 
-The most frequent words have a context of their own; all others share one, in
-which they are one dish.  Which of them it is then follows a Pitman-Yor
-restaurant over all counted words, so unseen words have a probability too.
+Gibbs sweeps draw the number of tables of each word in each restaurant given all
+others.  An auxiliary gamma variable per restaurant makes these draws independent
+of each other, so the pairs of words are spread over all tasks, however many of
+them share a context.  The predictive probabilities of several sweeps are averaged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from .common import saved, with_python
 
-#: Contexts, the shared one included, and the most words whose counts every task holds (16 bytes each).
-CONTEXTS, HELD_WORDS = 1024, 1 << 19
+#: The most pairs of words whose probabilities every task holds (24 bytes each); others are joined.
+HELD_PAIRS = 1 << 19
+#: Customers up to which tables are drawn from their exact distribution; beyond, from a binomial one.
+EXACT = 512
 #: Gibbs sweeps, those left out of the average, and the strength of the restaurants.
 SWEEPS, BURN_IN, STRENGTH = 5, 2, 1.0
-#: The token after the last word; no word is empty.
+#: The token after the last word, and the context of the first; no word is empty.
 END = np.uint64(xxh64_intdigest(b"")).view(np.int64)
 
 
@@ -39,17 +41,31 @@ def word_ids(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """``word, seen``: how often each word and the end token occur in the column ``text``."""
+def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """64-bit hashes of pairs of word hashes."""
+    mixed = contexts.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + words.view(np.uint64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
+    return mixed ^ (mixed >> np.uint64(31))
+
+
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """``context, word, seen``: how often each word follows each other one in the column ``text``.
+
+    The end token is also the context of the first word, so every word is a
+    context as often as it occurs.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                words, seen = np.unique(np.concatenate([word_ids(t.as_py()) for t in batch["text"]]),
-                                        return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(seen)], ["word", "seen"])
+                found = [word_ids(t.as_py()) for t in batch["text"]]
+                words, contexts = np.concatenate(found), np.concatenate([np.roll(f, 1) for f in found])
+                _, first, seen = np.unique(pair_keys(contexts, words), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(contexts[first]), pa.array(words[first]), pa.array(seen)],
+                                                 ["context", "word", "seen"])
 
-    return (texts.select("text").mapInArrow(count, "word long, seen long")
-            .groupBy("word").agg(F.sum("seen").alias("seen")))
+    return (texts.select("text").mapInArrow(count, "context long, word long, seen long")
+            .groupBy("context", "word").agg(F.sum("seen").alias("seen")))
 
 
 def discount(once: int, twice: int) -> float:
@@ -57,78 +73,140 @@ def discount(once: int, twice: int) -> float:
     return min(0.95, max(0.1, once / max(1, once + 2 * twice)))
 
 
-def seat(customers: np.ndarray, parent: np.ndarray, discount: float, strength: float,
-         random: np.random.Generator) -> np.ndarray:
-    """Number of tables per dish after seating all customers of one restaurant.
-
-    A customer opens a table with odds (strength + discount x tables) x parent
-    probability against customers minus discount x tables of the dish.  The first
-    32 customers of each dish are seated one by one; after that the wait for the
-    next new table is drawn at once.
-    """
-    total = float((customers > 0).sum())
-    tables = np.zeros(len(customers))
-    for _ in range(2):  # the second time with the number of tables of the first
-        odds = (strength + discount * total) * parent + 1e-300
-        tables = (customers > 0).astype(float)
-        for i in range(1, min(32, int(customers.max(initial=0)))):
-            opened = random.random(len(customers)) * (odds + i - discount * tables) < odds
-            tables += opened & (i < customers)
-        seated = np.minimum(customers, 32).astype(float)
-        while (busy := np.flatnonzero(seated < customers)).size:
-            a, old = odds[busy], np.maximum(seated[busy] - discount * tables[busy], 1e-3)
-            with np.errstate(over="ignore"):
-                wait = np.floor((old + (a - 1) / 2).clip(1) * (random.random(len(busy)) ** (-1 / a) - 1))
-            opens = seated[busy] + wait < customers[busy]
-            seated[busy] = np.where(opens, seated[busy] + wait + 1, customers[busy])
-            tables[busy] += opens
-        total = tables.sum()
-    return tables
+@cache
+def seatings(discount: float) -> np.ndarray:
+    """Log weight of all ways to seat n customers (row) at t tables (column), up to EXACT."""
+    ways = np.full((EXACT + 1, EXACT + 1), -np.inf)
+    ways[1, 1] = 0.0
+    tables = np.arange(1, EXACT + 1)
+    for n in range(1, EXACT):
+        with np.errstate(invalid="ignore", divide="ignore"):
+            stay = ways[n, 1:] + np.log(np.where(tables <= n, n - discount * tables, 1.0))
+        ways[n + 1, 1:] = np.logaddexp(ways[n, :-1], stay)
+    return ways
 
 
-def predictive(customers: np.ndarray, tables: np.ndarray, parent: np.ndarray, discount: float,
-               strength: float) -> np.ndarray:
-    """Probability of each dish for the next customer."""
-    return ((customers - discount * tables + (strength + discount * tables.sum()) * parent)
-            / (strength + customers.sum()))
+def draw_tables(customers: np.ndarray, weight: np.ndarray, discount: float, keys: np.ndarray,
+                seed: int) -> np.ndarray:
+    """Number of tables of dishes with so many customers, each drawn given its restaurant.
 
+    t tables have probability in proportion to ``weight`` ** t times the weight of
+    their seatings.  The draw depends on key and seed alone.  Beyond EXACT
+    customers, a binomial number with the mean and variance of the saddle point
+    stands for all tables but the first.
+    """
+    dice = (pair_keys(keys, np.full(len(keys), seed, np.int64)) >> np.uint64(11)) / float(1 << 53)
+    tables, order = np.minimum(customers, 1), np.argsort(customers, kind="stable")
+    numbers, starts = np.unique(customers[order], return_index=True)
+    for n, at in zip(numbers.tolist(), np.split(order, starts[1:]), strict=True):
+        if 1 < n <= EXACT:
+            chances = seatings(discount)[n, 1:n + 1] + np.log(weight[at])[:, None] * np.arange(1, n + 1)
+            sums = np.exp(chances - chances.max(axis=1, keepdims=True)).cumsum(axis=1)
+            tables[at] = 1 + (sums < dice[at, None] * sums[:, -1:]).sum(axis=1).clip(max=n - 1)
+        elif n > EXACT:
+            low, high = np.full(len(at), -80.0), np.zeros(len(at))  # log of 1 - z at the saddle point z
+            for _ in range(60):
+                middle = (low + high) / 2
+                over = np.log(weight[at]) + np.log(-np.expm1(middle)) + (discount - 1) * middle > np.log(n)
+                low, high = np.where(over, middle, low), np.where(over, high, middle)
+            rest = np.exp(low)
+            mean = weight[at] / discount * -np.expm1(discount * low)
+            share = (n * rest / (1 - discount * (1 - rest)) / mean).clip(1e-9, 1 - 1e-9)
+            for i, m, p in zip(at, mean, share, strict=True):
+                random = np.random.default_rng([seed, int(dice[i] * (1 << 53))])
+                tables[i] = 1 + min(n - 1, random.binomial(max(1, round(m / p)), min(1.0, m / max(1, round(m / p)))))
+    return tables
 
-def sample_contexts(pairs: DataFrame, sweeps: int, burn_in: int, strength: float, seed: int) -> np.ndarray:
-    """Averaged probabilities of each dish (column) after each context (row).
 
-    ``pairs`` has ``context, dish, seen`` with both below CONTEXTS.  Contexts are
-    seated in parallel; what comes back to the driver has at most CONTEXTS rows.
+def drawn(context: Column | str, word: Column | str, customers: Column | str, weight: Column, discount: float,
+          seed: int) -> Column:
+    """``draw_tables`` for columns."""
+    @F.arrow_udf("long")
+    def draw(contexts: pa.Array, words: pa.Array, seen: pa.Array, weights: pa.Array) -> pa.Array:
+        keys = pair_keys(contexts.to_numpy(), words.to_numpy()).view(np.int64)
+        return pa.array(draw_tables(seen.to_numpy(), weights.to_numpy(), discount, keys, seed))
+
+    return draw(context, word, customers, weight)
+
+
+def pull(word: Column | str, tables: Column | str, discount: float, strength: float, seed: int) -> Column:
+    """The auxiliary variable of each word's restaurant: ``discount`` times a gamma variable."""
+    @F.arrow_udf("double")
+    def draw(words: pa.Array, tables: pa.Array) -> pa.Array:
+        shape = strength / discount + tables.to_numpy() - 1 / 3
+        out, left, step = np.zeros(len(shape)), np.arange(len(shape)), 0
+        while len(left):  # Marsaglia and Tsang's method; few are left after the first step
+            keys = words.to_numpy()[left]
+            a, b, c = (((pair_keys(keys, np.full(len(keys), 1000 * seed + 3 * step + i, np.int64)) >> np.uint64(11))
+                        + 0.5) / float(1 << 53) for i in range(3))
+            normal = np.sqrt(-2 * np.log(a)) * np.cos(2 * np.pi * b)
+            cube = np.maximum(1e-12, 1 + normal / np.sqrt(9 * shape[left])) ** 3
+            taken = np.log(c) < normal ** 2 / 2 + shape[left] * (1 - cube + np.log(cube))
+            out[left[taken]] = (shape[left] * cube)[taken]
+            left, step = left[~taken], step + 1
+        return pa.array(discount * out)
+
+    return draw(word, tables)
+
+
+def sample_restaurants(pairs: DataFrame, sweeps: int, burn_in: int, strength: float,
+                       seed: int) -> tuple[DataFrame, DataFrame, list[float]]:
+    """Gibbs sweeps over the restaurants of all words in ``pairs``.
+
+    Returns ``word, seen, chances, backs`` with, per sweep that counts, the word's
+    probability in the shared restaurant and the weight of that restaurant after
+    the word; ``context, word, seen, kept`` with the pairs' customers less the mean
+    discount of their tables; and the shared probability of an unseen word per sweep.
     """
     once, twice = pairs.agg(F.expr("count_if(seen = 1)"), F.expr("count_if(seen = 2)")).first()
-    less = discount(once, twice)
-    even = np.full(CONTEXTS, 1 / CONTEXTS)
-    shared, average = even, np.zeros((CONTEXTS, CONTEXTS))
-    # a set number of partitions, or the small table would end up in one task
-    spread_out = pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism, "context")
-
-    def restaurant(parent: np.ndarray, sweep: int):
-        def seated(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-            customers = np.zeros(CONTEXTS)
-            customers[group["dish"]] = group["seen"]
-            random = np.random.default_rng([seed, sweep, int(key[0])])
-            tables = seat(customers, parent, less, strength, random)
-            chances = predictive(customers, tables, parent, less, strength)
-            return pd.DataFrame({"context": [key[0]], "tables": [tables.astype(np.float32).tobytes()],
-                                 "chances": [chances.astype(np.float32).tobytes()]})
-        return seated
-
+    less, random = discount(once, twice), np.random.default_rng(seed)
+    one = F.expr("count_if(seen = 1)")
+    # pairs seen once have one table in every sweep, so only their numbers are needed
+    state = saved(pairs.groupBy(F.col("context").alias("word"))
+                  .agg(F.sum("seen").alias("seen"), one.alias("own_once"), F.count("*").alias("tables"))
+                  .join(pairs.groupBy("word").agg(one.alias("sent_once"), F.count("*").alias("sent")), "word")
+                  .withColumns({c: F.expr("array()").cast("array<double>") for c in ("chances", "backs", "pulls")}))
+    repeated = saved(pairs.where("seen > 1"))
+    kinds = top_tables = state.count()
+    even, unseen = 1 / (kinds + 1), []
     for sweep in range(sweeps):
-        rows = spread_out.groupBy("context").applyInPandas(
-            restaurant(shared, sweep), "context int, tables binary, chances binary").collect()
-        sent = sum((np.frombuffer(r["tables"], np.float32).astype(float) for r in rows), np.zeros(CONTEXTS))
+        weight = F.lit(float(less * random.gamma(strength / less + top_tables) * even))
+        topped = state.withColumn("top", drawn("word", "word", "sent", weight, less, seed + 2 * sweep))
+        top_tables, customers = topped.agg(F.coalesce(F.sum("top"), F.lit(0)), F.coalesce(F.sum("sent"), F.lit(0))).first()
+        spread = (strength + less * top_tables) * even
+        ready = topped.select(
+            "*", ((F.col("sent") - less * F.col("top") + spread) / (strength + customers)).alias("chance"),
+            pull("word", "tables", less, strength, seed + sweep).alias("pull"))
+        ready = saved(ready.drop("top", "tables", "sent"))
+        busy = ready.where("seen > 1")
+        seated = (repeated.join(busy.select(F.col("word").alias("context"), "pull"), "context")
+                  .join(busy.select("word", "chance"), "word")
+                  .select("context", "word", drawn("context", "word", "seen", F.col("pull") * F.col("chance"), less,
+                                                   seed + 2 * sweep + 1).alias("t")))
+        moved = (seated.select(F.explode(F.array(
+            F.struct(F.col("context").alias("word"), F.col("t").alias("own"), F.lit(0).cast("long").alias("up")),
+            F.struct("word", F.lit(0).cast("long").alias("own"), F.col("t").alias("up")))).alias("m"))
+            .groupBy("m.word").agg(F.sum("m.own").alias("own"), F.sum("m.up").alias("up")))
+        tables = F.col("own_once") + F.coalesce("own", F.lit(0))
+        state = ready.join(moved, "word", "left").withColumns(
+            {"tables": tables, "sent": F.col("sent_once") + F.coalesce("up", F.lit(0))}).drop("own", "up")
         if sweep >= burn_in:
-            chances = np.tile(shared, (CONTEXTS, 1))
-            for r in rows:
-                chances[r["context"]] = np.frombuffer(r["chances"], np.float32)
-            average += chances / (sweeps - burn_in)
-        top = seat(sent, even, less, strength, np.random.default_rng([seed, sweep]))
-        shared = predictive(sent, top, even, less, strength)
-    return average
+            unseen.append(spread / (strength + customers))
+            back = (strength + less * F.col("tables")) / (strength + F.col("seen"))
+            state = state.withColumns({"chances": F.concat("chances", F.array("chance")),
+                                       "backs": F.concat("backs", F.array(back)),
+                                       "pulls": F.concat("pulls", F.array("pull"))})
+        state = saved(state.drop("chance", "pull"))
+    busy, counted = state.where("seen > 1"), range(burn_in, sweeps)
+    # the draws depend on their keys alone, so they are made again instead of being stored
+    again = (repeated.join(busy.select(F.col("word").alias("context"), "pulls"), "context")
+             .join(busy.select("word", "chances"), "word"))
+    tables = [drawn("context", "word", "seen", F.col("pulls")[i] * F.col("chances")[i], less, seed + 2 * s + 1)
+              for i, s in enumerate(counted)]
+    kept = F.col("seen") - less * sum(tables[1:], tables[0]) / len(tables)
+    singles = pairs.where("seen = 1").select("context", "word", "seen", F.lit(1 - less).alias("kept"))
+    return (state.select("word", "seen", "chances", "backs"),
+            saved(again.select("context", "word", "seen", kept.alias("kept"))).union(singles), unseen)
 
 
 def score_texts(docs: DataFrame, training: DataFrame, sweeps: int = SWEEPS, burn_in: int = BURN_IN,
@@ -141,83 +219,64 @@ def score_texts(docs: DataFrame, training: DataFrame, sweeps: int = SWEEPS, burn
     token.  An empty training table leaves all words unseen.
     """
     with_python(docs)
-    counts = saved(count_words(training))
-    total, kinds = counts.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
-    # the smallest count whose words, with all more frequent ones, every task can hold
+    pairs = saved(count_pairs(training))
+    words, seated, unseen = sample_restaurants(pairs, sweeps, burn_in, strength, seed)
+    total, kinds = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
+
+    def rated(found: DataFrame) -> DataFrame:
+        """``found`` (``context, word, kept``) with ``known``, ``base`` and ``score`` of the word."""
+        before = words.select(F.col("word").alias("context"), F.col("seen").alias("context_seen"), "backs")
+        after = words.select("word", F.col("seen").alias("word_seen"), "chances")
+        shared = F.zip_with(F.coalesce("backs", F.array(*[F.lit(1.0)] * len(unseen))),
+                            F.coalesce("chances", F.array(*map(F.lit, unseen))), lambda b, c: b * c)
+        chance = (F.coalesce(F.col("kept") / (strength + F.col("context_seen")), F.lit(0.0))
+                  + F.aggregate(shared, F.lit(0.0), lambda a, x: a + x) / len(unseen))
+        base = (F.coalesce("word_seen", F.lit(0)) + 0.1) / (total + 0.1 * (kinds + 1))
+        return found.join(before, "context", "left").join(after, "word", "left").withColumns(
+            {"known": F.col("word_seen").isNotNull().cast("long"), "base": F.log10(base), "score": F.log10(chance)})
+
+    # the smallest count whose pairs, with all more frequent ones, every task can hold
     least, held = 1 << 62, 0
-    histogram = counts.groupBy(F.least("seen", F.lit(100_000)).alias("seen")).count()
+    histogram = pairs.where("seen > 1").groupBy(F.least("seen", F.lit(100_000)).alias("seen")).count()
     for row in sorted(histogram.collect(), key=lambda r: -r["seen"]):
-        if (held := held + row["count"]) > HELD_WORDS:
+        if (held := held + row["count"]) > HELD_PAIRS:
             break
         least = row["seen"]
-    common = counts.where(F.col("seen") >= least).toArrow()
-    words, seen = common["word"].to_numpy(), common["seen"].to_numpy()
-    order = np.argsort(words)
-    words, seen = words[order], seen[order]
-    frequent = np.lexsort((words, -seen))[:CONTEXTS - 1]
-    place = np.full(len(words) + 1, CONTEXTS - 1, np.int32)
-    place[frequent] = np.arange(len(frequent))
-
-    def look_up(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of words among the held ones, one beyond for others; and the words' contexts."""
-        at = np.searchsorted(words, found)
-        at[at < len(words)] = np.where(words[at[at < len(words)]] == found[at < len(words)],
-                                       at[at < len(words)], len(words))
-        return at, place[at]
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(CONTEXTS * CONTEXTS, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                dish = look_up(word_ids(text.as_py()))[1].astype(np.int64)
-                np.add.at(table, np.r_[dish[-1], dish[:-1]] * CONTEXTS + dish, 1)
-        pair = np.flatnonzero(table)
-        yield pa.RecordBatch.from_arrays([pa.array((pair // CONTEXTS).astype(np.int32)),
-                                          pa.array((pair % CONTEXTS).astype(np.int32)), pa.array(table[pair])],
-                                         ["context", "dish", "seen"])
-
-    pairs = saved(training.select("text").mapInArrow(count_pairs, "context int, dish int, seen long")
-                  .groupBy("context", "dish").agg(F.sum("seen").alias("seen")))
-    chances = np.log10(sample_contexts(pairs, sweeps, burn_in, strength, seed))
-
-    other_total = total - int(seen[frequent].sum())
-    other_kinds = kinds - len(frequent)
-    once, twice = counts.agg(F.expr("count_if(seen = 1)"), F.expr("count_if(seen = 2)")).first()
-    less = discount(once, twice)
-    spread = (strength + less * other_kinds) / (other_kinds + 1)
-
-    # with so many words to share the base, each word that shares its context has one table
-    held_other = np.append(np.log10((seen - less + spread) / (strength + other_total)), 0.0)
-    held_other[frequent] = 0.0
-    all_weight = total + 0.1 * (kinds + 1)
-    held_base = np.append(np.log10((seen + 0.1) / all_weight), 0.0)
-
-    @F.arrow_udf("struct<n_tokens:long,held:long,base:double,score:double,rest:array<long>>")
+    common = rated(seated.where(F.col("seen") >= least)).select("context", "word", "base", "score").toArrow()
+    keys = pair_keys(common["context"].to_numpy(), common["word"].to_numpy())
+    order = np.argsort(keys)
+    keys = keys[order]
+    held_base, held_score = (np.append(common[c].to_numpy()[order], 0.0) for c in ("base", "score"))
+
+    @F.arrow_udf("struct<n_tokens:long,held:long,base:double,score:double,rest:array<struct<context:long,word:long>>>")
     def first_part(texts: pa.Array) -> pa.Array:
-        rows = []
+        rows, contexts, words = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for text in texts:
             found = word_ids(text.as_py())
-            at, dish = look_up(found)
-            rest = found[at == len(words)]
-            rows.append((len(found), len(found) - len(rest), held_base[at].sum(),
-                         chances[np.r_[dish[-1], dish[:-1]], dish].sum() + held_other[at].sum(), rest))
-        n, known, base, score, rest = zip(*rows, strict=True) if rows else ((),) * 5
-        ends = np.cumsum([0, *map(len, rest)], dtype=np.int32)
-        rest = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *rest])))
+            before = np.roll(found, 1)
+            key = pair_keys(before, found)
+            at = np.searchsorted(keys, key)
+            at[at < len(keys)] = np.where(keys[at[at < len(keys)]] == key[at < len(keys)], at[at < len(keys)], len(keys))
+            rest = at == len(keys)
+            contexts.append(before[rest])
+            words.append(found[rest])
+            rows.append((len(found), len(found) - int(rest.sum()), held_base[at].sum(), held_score[at].sum()))
+        n, known, base, score = zip(*rows, strict=True) if rows else ((),) * 4
+        ends = np.cumsum([0, *map(len, words[1:])], dtype=np.int32)
+        rest = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(
+            [pa.array(np.concatenate(contexts)), pa.array(np.concatenate(words))], ["context", "word"]))
         return pa.StructArray.from_arrays(
             [pa.array(n, pa.int64()), pa.array(known, pa.int64()), pa.array(base, pa.float64()),
              pa.array(score, pa.float64()), rest], ["n_tokens", "held", "base", "score", "rest"])
 
     partly = saved(docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
                                first_part(F.col("text")).alias("p")).select("doc_id", "row", "p.*"))
-    n = F.coalesce("seen", F.lit(0)).cast("double")
-    other = F.log10((n - F.when(n > 0, less).otherwise(0.0) + spread) / (strength + other_total))
-    rest = (partly.select("row", F.explode("rest").alias("word"))
-            .join(counts.where(F.col("seen") < least), "word", "left").groupBy("row")
-            .agg(F.count("seen").alias("more"), F.sum(F.log10((n + 0.1) / all_weight)).alias("more_base"),
-                 F.sum(other).alias("more_score")))
+    rest = rated(partly.select("row", F.explode("rest").alias("r")).select("row", "r.*")
+                 .join(seated.where(F.col("seen") < least).select("context", "word", "kept"), ["context", "word"], "left"))
+    more = rest.groupBy("row").agg(F.sum("known").alias("more"), F.sum("base").alias("more_base"),
+                                   F.sum("score").alias("more_score"))
     zero = F.lit(0)
-    return partly.join(rest, "row", "left").select(
+    return partly.join(more, "row", "left").select(
         "doc_id", "n_tokens", (F.col("held") + F.coalesce("more", zero)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("more_base", zero)).alias("base_score"),

@@ -213,6 +213,26 @@ def test_language_model_beats_word_frequencies_on_held_out_texts(spark, sf001):
     assert scored["score"].sum() > scored["base_score"].sum() and len(scored) == 100
 
 
+def test_language_model_learns_the_order_of_rare_words(spark):
+    told = [(i, " ".join(f"w{i}x{k}" for k in range(4))) for i in range(1500)]
+    turned = [(i + 5000, " ".join(reversed(text.split()))) for i, text in told]
+    training = spark.createDataFrame(told * 3, "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in language_model.score_texts(
+        spark.createDataFrame(told + turned, training.schema), training).collect()}
+    assert all(scores[i] > scores[i + 5000] + 3 for i, _ in told)
+
+
+@pytest.mark.parametrize("weight", [0.01, 3.0, 400.0])
+def test_tables_are_drawn_from_their_distribution(weight):
+    exact = language_model.seatings(0.6)
+    chances = np.exp(exact[512, 1:] + np.arange(1, 513) * np.log(weight) - np.logaddexp.reduce(
+        exact[512, 1:] + np.arange(1, 513) * np.log(weight)))
+    mean = (chances * np.arange(1, 513)).sum()
+    for customers in (512, 513):  # the last drawn exactly and the first drawn from the binomial distribution
+        tables = language_model.draw_tables(np.full(4000, customers), np.full(4000, weight), 0.6, np.arange(4000), 1)
+        assert tables.mean() == pytest.approx(mean, rel=0.03)
+
+
 def test_frequency_scores_equal_their_formula(spark):
     docs = spark.createDataFrame([(1, "a b A"), (2, "b zz"), (3, None)], "doc_id long, text string")
     found = {r["doc_id"]: r for r in language_model.score_texts(docs, docs.where("doc_id = 1")).collect()}
