@@ -50,18 +50,28 @@ def axis_order(vectors: np.ndarray, seed: int, probes: int) -> np.ndarray:
 
 def best_pairs(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
                count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's ``count`` best vectors but itself, by exact score, then smaller id."""
+    """Each query's ``count`` best ids but its own, by exact score, then smaller id.
+
+    An id with several vectors counts once, by the best of them.
+    """
+    order = np.argsort(ids, kind="stable")
+    vectors, ids = vectors[order], ids[order]
+    starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
     out = []
     for start in range(0, len(queries), 256):
         part, own = queries[start:start + 256], query_ids[start:start + 256]
         scores = part @ vectors.T
         scores[own[:, None] == ids[None, :]] = -np.inf
-        least = np.partition(scores, -count, axis=1)[:, -count] if count < len(ids) else np.full(len(part), -np.inf)
+        each = np.maximum.reduceat(scores, starts, axis=1) if len(starts) < len(ids) else scores
+        least = np.partition(each, -count, axis=1)[:, -count] if count < len(starts) else np.full(len(part), -np.inf)
         row, column = np.nonzero((scores >= least[:, None] - _CLOSE) & (scores > -np.inf))
         exact = np.concatenate([np.zeros(0), *((part[row[i:i + 16384]] * vectors[column[i:i + 16384]]).sum(axis=1)
                                                for i in range(0, len(row), 16384))])
         order = np.lexsort((ids[column], -exact, row))
         row, column, exact = row[order], column[order], exact[order]
+        if len(starts) < len(ids):
+            first = np.sort(np.unique(np.column_stack([row, ids[column]]), axis=0, return_index=True)[1])
+            row, column, exact = row[first], column[first], exact[first]
         place = np.arange(len(row)) - np.searchsorted(row, row)
         top = place < count
         out.append((own[row[top]], ids[column[top]], exact[top]))

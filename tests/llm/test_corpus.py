@@ -189,6 +189,16 @@ def test_nearest_vectors_reach_recall_and_rank_exactly(spark, scale):
     assert tied == list(range(99, 109))
 
 
+def test_a_near_vector_repeated_many_times_counts_once(spark):
+    made = np.random.default_rng(3).normal(size=(60, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(made)] + [(60, (made[0] * 2).tolist())] * 30
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, table.where("vec_id = 0"), 20).orderBy("rank").collect()
+    scores = np.append(made, [made[0] * 2], axis=0) @ made[0]
+    scores[0] = -np.inf
+    assert [r["vec_id"] for r in found] == np.argsort(-scores)[:20].tolist()
+
+
 def test_language_and_quality_on_held_out_documents(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.col("doc_id") % 3 == 0
