@@ -3,8 +3,10 @@
 A fast pseudo-rotation (random signs and a Hadamard transform, three times)
 turns each vector; its bucket is the signed axis nearest to the result.  Several
 tables with rotations of their own are kept, and a query looks into the buckets
-of its nearest axes in each.  All vectors found there are ranked by their exact
-inner products.
+of its nearest axes in each, until they hold enough vectors.  All vectors found
+there are ranked by their exact inner products.  Vectors of widely differing norm
+are kept in tables of their own, so a few long ones don't crowd the others into
+one bucket.
 """
 
 from __future__ import annotations
@@ -42,10 +44,10 @@ def rotate(vectors: np.ndarray, seed: int) -> np.ndarray:
     return turned
 
 
-def axis_order(vectors: np.ndarray, seed: int, probes: int) -> np.ndarray:
-    """The ``probes`` nearest signed axes of each rotated vector, nearest first."""
+def axis_order(vectors: np.ndarray, seed: int) -> np.ndarray:
+    """All signed axes in order of their distance to each rotated vector."""
     turned = rotate(vectors, seed)
-    return np.argsort(-np.concatenate([turned, -turned], axis=1), axis=1, kind="stable")[:, :probes]
+    return np.argsort(-np.concatenate([turned, -turned], axis=1), axis=1, kind="stable")
 
 
 def best_pairs(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
@@ -84,12 +86,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20, tables: int
 
     Both tables have ``vec_id`` and ``embedding``.  Returns ``query_id, rank,
     vec_id, score``; equal scores rank by smaller vec_id, and a query never finds
-    its own id.  Each query looks into as many buckets per table as should hold
-    ``min_candidates`` vectors, but at least ``min_probes``.  Vectors that are
+    its own id.  Each query looks into its nearest buckets of each table until they
+    hold ``min_candidates`` ids, or all there are, but into ``min_probes`` at least.  Vectors that are
     null, all zero, without an id, or hold nulls or non-finite numbers take no
     part, and vectors of other lengths than the query's aren't compared with it.
-    Vectors of unequal norm get one more coordinate that makes the norms equal,
-    so that the nearest direction is the largest product.  A repeated id counts once.
+    Vectors are hashed apart by ranges of norm, each up to 1.41 times its shortest.
+    If norms differ in a range, one more coordinate makes them equal, so that the
+    nearest direction is the largest product.  A repeated id counts once.
     """
     spark = with_python(vectors)
 
@@ -101,40 +104,53 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20, tables: int
 
     clean, asked = usable(vectors), usable(queries)
     norm = F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)
-    sizes = {r["size"]: r for r in clean.select(F.size("v").alias("size"), norm.alias("norm")).groupBy("size").agg(
-        F.count("*").alias("rows"), F.min("norm").alias("low"), F.max("norm").alias("high")).collect()}
-    probes = {size: max(min_probes, -(-(2 << max(0, size - 1).bit_length()) * min_candidates // max(1, r["rows"])))
-              for size, r in sizes.items()}
-    top = {size: r["high"] if r["high"] > 1.001 * r["low"] else 0.0 for size, r in sizes.items()}
-
-    def lifted(rows: np.ndarray, query: bool) -> np.ndarray:
-        high = top[rows.shape[1]]
-        if not high:
+    ranged = clean.withColumn("norm", norm).withColumn(
+        "range", F.coalesce(F.floor(F.log2("norm") + 0.5).cast("int"), F.lit(-2000)))
+    found = ranged.groupBy(F.size("v").alias("size"), "range").agg(F.min("norm").alias("low"), F.max("norm").alias("high"))
+    # per length of vectors: range, number and squared norm after lifting, 0 if the norms are equal
+    ranges: dict[int, list[tuple[int, int, float]]] = {}
+    for i, r in enumerate(found.orderBy("size", "range").collect()):
+        top = r["high"] if r["high"] > 1.001 * r["low"] else 0.0
+        ranges.setdefault(r["size"], []).append((r["range"], i, top))
+
+    def lifted(rows: np.ndarray, top: float, query: bool) -> np.ndarray:
+        if not top:
             return rows
-        more = np.zeros(len(rows)) if query else np.sqrt(np.maximum(0, high - (rows ** 2).sum(axis=1)))
+        more = np.zeros(len(rows)) if query else np.sqrt(np.maximum(0, top - (rows ** 2).sum(axis=1)))
         return np.column_stack([rows, more])
 
-    def hashed(query: bool):
-        def buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for size, part in batch.groupby(batch["v"].map(len)):
-                    if size not in top:
-                        continue
-                    rows = lifted(np.stack(part["v"].to_list()), query)
-                    for table in range(tables):
-                        axes = axis_order(rows, seed + table, probes[size] if query else 1)
-                        at = np.repeat(np.arange(len(part)), axes.shape[1])
-                        out = part.iloc[at]
-                        yield out.assign(bucket=(size * tables + table) * (1 << 20) + axes.ravel())
-        return buckets
+    def placed_in(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for (size, own), part in batch.groupby([batch["v"].map(len), "range"]):
+                number, top = next((i, t) for r, i, t in ranges[size] if r == own)
+                rows = lifted(np.stack(part["v"].to_list()), top, False)
+                for table in range(tables):
+                    bucket = (number * tables + table) * (1 << 20) + axis_order(rows, seed + table)[:, 0]
+                    yield part[["vec_id", "v"]].assign(bucket=bucket)
 
     schema = "vec_id long, v array<double>, bucket long"
-    placed = saved(clean.mapInPandas(hashed(False), schema))
-    blocks = (placed.groupBy("bucket").count()
-              .select("bucket", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks")))
+    placed = saved(ranged.select("vec_id", "v", "range").mapInPandas(placed_in, schema))
+    filled = saved(placed.groupBy("bucket").agg(F.count("*").alias("rows"), F.count_distinct("vec_id").alias("ids")))
+    blocks = filled.select("bucket", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int").alias("blocks"))
+    ids_in = {r["bucket"]: r["ids"] for r in filled.collect()}
+
+    def looked_into(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for size, part in batch.groupby(batch["v"].map(len)):
+                for _, number, top in ranges.get(size, []):
+                    rows = lifted(np.stack(part["v"].to_list()), top, True)
+                    for table in range(tables):
+                        first = (number * tables + table) * (1 << 20)
+                        axes = axis_order(rows, seed + table)
+                        ids = np.array([ids_in.get(first + a, 0) for a in range(axes.shape[1])])[axes]
+                        before = ids.cumsum(axis=1) - ids
+                        wanted = (before <= min_candidates) | (np.arange(axes.shape[1]) < min_probes)
+                        at, place = np.nonzero(wanted & (ids > 0))
+                        yield part.iloc[at][["vec_id", "v"]].assign(bucket=first + axes[at, place])
+
     kept = placed.join(F.broadcast(blocks), "bucket").withColumn(
         "block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
-    looked = (asked.mapInPandas(hashed(True), schema).join(F.broadcast(blocks), "bucket")
+    looked = (asked.mapInPandas(looked_into, schema).join(F.broadcast(blocks), "bucket")
               .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
 
     def compare(query: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:

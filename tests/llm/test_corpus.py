@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -189,6 +190,26 @@ def test_nearest_vectors_reach_recall_and_rank_exactly(spark, scale):
     assert tied == list(range(99, 109))
 
 
+def test_recall_on_many_clustered_vectors_of_unequal_norm(spark):
+    made = np.random.default_rng(5)
+    centres = made.normal(size=(40, 64))
+    cluster = np.minimum(made.geometric(0.1, 52_000) - 1, 39)
+    vectors = centres[cluster] + 0.5 * made.normal(size=(52_000, 64))
+    vectors *= np.exp(0.5 * made.normal(size=(52_000, 1)))
+    vectors[7] *= 1000
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(52_000), "embedding": list(vectors)}))
+    asked = [*range(0, 52_000, 1000), *np.flatnonzero(cluster == 39)[:20].tolist()]
+    found = neighbours.nearest(table, table.where(F.col("vec_id").isin(asked)), 20).toPandas()
+    hits = []
+    for query in asked:
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        mine = found[found["query_id"] == query]["vec_id"]
+        assert len(mine) == 20
+        hits.append(len(set(np.argsort(-scores)[:20]) & set(mine)) / 20)
+    assert np.mean(hits) >= 0.9 and min(hits) >= 0.5, (np.mean(hits), sorted(hits)[:20])
+
+
 def test_a_near_vector_repeated_many_times_counts_once(spark):
     made = np.random.default_rng(3).normal(size=(60, 8))
     rows = [(i, v.tolist()) for i, v in enumerate(made)] + [(60, (made[0] * 2).tolist())] * 30
