@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.runtime import ensure_checkpoint_dir, ship_library
+from cartlens.runtime import ensure_checkpoint_dir, shared_root, ship_library
 
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = "[ \\x09-\\x0D]+"
@@ -22,6 +24,24 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def with_row_key(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with a long column ``name`` that is different in every row and the same in every reading.
+
+    It is made of the file and the place in it.  A table that isn't read straight
+    from files is written to the shared folder first.
+    """
+    spark = df.sparkSession
+    if df._jdf.queryExecution().analyzed().getClass().getSimpleName() != "LogicalRelation":
+        folder = f"{shared_root(spark)}/corpus/{uuid.uuid4().hex}"
+        df.write.parquet(folder)
+        df = spark.read.schema(df.schema).parquet(folder)
+    file = F.col("_metadata.file_path").alias("_file")
+    paths = sorted(r["_file"] for r in df.select(file).distinct().collect())
+    numbers = spark.createDataFrame(list(zip(paths, range(len(paths)), strict=True)), "_file string, _number long")
+    return (df.select("*", file, F.col("_metadata.row_index").alias("_at")).join(F.broadcast(numbers), "_file")
+            .select(*df.columns, (F.shiftleft("_number", 40) + F.col("_at")).alias(name)))
+
+
 def with_python(df: DataFrame) -> SparkSession:
     """The session of ``df``, with this package on the path of its Python workers."""
     ship_library(df.sparkSession)

@@ -84,7 +84,8 @@ def round_in_pairs(items: Column, seed: int) -> Column:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float = 1.5,
-                max_copies: float = 2.0, seed: int = 17, group_rows: int = GROUP_ROWS) -> DataFrame:
+                max_copies: float = 2.0, seed: int = 17, group_rows: int = GROUP_ROWS,
+                key: str = "doc_id") -> DataFrame:
     """Number of copies of each document in a mix with the target words of each source.
 
     Returns one row per row of ``docs``: ``doc_id, source, size`` (words),
@@ -92,9 +93,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share
     sources form a source of their own, last in order.  Documents without words
     get the whole copies of their source and take no part in the rounding.
     The same rows and seed give the same mix.  Rows repeated with their doc_id
-    are rounded one by one.
+    are rounded one by one.  ``key`` names the column that is returned as
+    ``doc_id``; it also replaces null ids in the draw.
     """
-    sized = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    sized = saved(docs.select(F.col(key).alias("doc_id"), "source", word_count(F.col("text")).alias("size"),
+                              F.xxhash64(F.coalesce("doc_id", key), F.lit(seed)).alias("dice")))
     per_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"),
                                              F.sum((F.col("size") > 0).cast("long")).alias("docs"))
     targets = saved(source_targets(per_source, weights, total_share, max_copies)
@@ -107,7 +110,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share
     rounded = F.col("size").cast("double") * F.col("share") > 0
     flat = placed.where(~rounded).select("doc_id", "source", "size", F.lit(0.0).alias("share"))
     level = placed.where(rounded).select("source", "docs", F.struct(
-        F.xxhash64("doc_id", F.lit(seed)).alias("dice"), "doc_id", F.col("size").cast("double").alias("size"),
+        "dice", "doc_id", F.col("size").cast("double").alias("size"),
         "share").alias("item"))
     depth, closed = 0, flat
     while True:

@@ -115,7 +115,8 @@ def kth_largest(df: DataFrame, column: str, k: int, few: int = 10_000) -> float
     return sorted((v[0] for v in values), reverse=True)[k - 1]
 
 
-def select_quality(docs: DataFrame, labelled: DataFrame, noise: float = 0.25, seed: int = 5) -> DataFrame:
+def select_quality(docs: DataFrame, labelled: DataFrame, noise: float = 0.25, seed: int = 5,
+                   key: str = "doc_id") -> DataFrame:
     """Draw the documents that are worth keeping, by models learned from ``labelled`` (``text, wanted``).
 
     Returns one row per row of ``docs``: ``doc_id, log_weight, dice`` (the weight
@@ -125,13 +126,15 @@ def select_quality(docs: DataFrame, labelled: DataFrame, noise: float = 0.25, se
     heavier ones, so short texts of good quality are seldom lost.  Texts of fewer
     than three characters, null among them, have no weight and aren't kept.
     Without labelled texts of both kinds all other documents are kept.  Ties at
-    the last place are all kept, so repeated rows share their fate.
+    the last place are all kept, so repeated rows share their fate.  ``key`` names
+    the column that is returned as ``doc_id``; it also replaces null ids in the draw.
     """
     with_python(docs)
     ratios = log_ratios(labelled)
-    gumbel = -F.log(-F.log((uniform("doc_id", F.lit(seed)) + 2.0 ** -54)))
-    weighed = saved(docs.select("doc_id", log_weight(F.col("text"), ratios).alias("log_weight"))
-                    .withColumn("dice", F.col("log_weight") + noise * gumbel))
+    gumbel = -F.log(-F.log((uniform(F.coalesce("doc_id", key), F.lit(seed)) + 2.0 ** -54)))
+    weighed = saved(docs.select(F.col(key).alias("doc_id"), log_weight(F.col("text"), ratios).alias("log_weight"),
+                                gumbel.alias("dice"))
+                    .withColumn("dice", F.col("log_weight") + noise * F.col("dice")))
     wanted = weighed.where("log_weight >= 0").count()
     least = kth_largest(weighed, "dice", wanted)
     return weighed.withColumn("kept", F.coalesce(F.col("dice") >= F.lit(least).cast("double"), F.lit(False)))

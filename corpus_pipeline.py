@@ -1,6 +1,7 @@
 """Prepares a training corpus: quality filter, duplicates, source mix, token ids.
 
 Each stage takes what the one before it kept.  All but the last return documents.
+Documents are judged row by row, so their ids may be null or repeated.
 """
 
 from __future__ import annotations
@@ -11,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.llm import exact, jobs, mixing, pieces, quality, simhash
-from cartlens.llm.common import read_table, text_batches
+from cartlens.llm.common import read_table, saved, text_batches, with_row_key
 from cartlens.runtime import shared_root
 
+#: Column that tells the rows of a stage's input apart.
+ROW = "_row"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects.
@@ -21,27 +25,42 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     It learns from the labelled documents of ``sf_dir``.
     """
     labelled = jobs.quality_labelled(spark, sf_dir, read_table(spark, sf_dir, "documents"))
-    return docs.join(quality.select_quality(docs, labelled).where("kept").select("doc_id").distinct(),
-                     "doc_id", "left_semi").select(docs.columns)
+    keyed = with_row_key(docs, ROW)
+    kept = quality.select_quality(keyed, labelled, key=ROW).where("kept").select(F.col("doc_id").alias(ROW))
+    return keyed.join(kept, ROW, "left_semi").select(docs.columns)
+
+
+def keep_first(keyed: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row of each group: that with the smallest doc_id, null last, and the first of these.
+
+    ``groups`` has the row key of every row of ``keyed`` and its ``group``.
+    """
+    ranked = groups.join(keyed.select(ROW, "doc_id"), ROW)
+    first = ranked.groupBy("group").agg(F.min(F.struct(F.isnull("doc_id").alias("none"), "doc_id", ROW)).alias("first"))
+    return keyed.join(groups.join(first.select(f"first.{ROW}"), ROW, "left_anti").select(ROW), ROW, "left_anti")
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of all documents with equal text; rows without an id stay."""
-    copies = exact.exact_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first of all documents with equal text, whether or not their ids are null or repeated."""
+    keyed = with_row_key(docs, ROW)
+    found = saved(exact.exact_duplicates(keyed.select(F.col(ROW).alias("doc_id"), "text")))
+    groups = found.select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("group"))
+    return keep_first(keyed, groups).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group; rows without an id stay."""
-    found = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    copies = found.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first document of each near-duplicate group, whether or not their ids are null or repeated."""
+    keyed = with_row_key(docs, ROW)
+    found = saved(simhash.near_duplicates(keyed.select(F.col(ROW).alias("doc_id"), "text"), shingle_words=4, max_bits=4))
+    groups = found.select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group"))
+    return keep_first(keyed, groups).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its target share of words."""
-    copies = mixing.mix_sources(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies"))
-    again = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
+    keyed = with_row_key(docs, ROW)
+    copies = mixing.mix_sources(keyed, key=ROW).select(F.col("doc_id").alias(ROW), F.col("copies").cast("int").alias("_copies"))
+    again = keyed.join(copies, ROW).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
     return again.select(docs.columns)
 
 
