@@ -463,10 +463,12 @@ def merge_lines_into_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     The fact is a folder of parts that readers see together.  It is built once
     from the earlier-order lines; each merge appends one part with the pairs it
     lacks, in one commit, so old rows are neither rewritten nor ever missing.
-    Merging the same lines again adds nothing.
+    Merging the same lines again adds nothing.  Changed earlier-order lines, order
+    headers or catalogue tables start a new fact in a folder of its own.
     """
     tables = Tables(spark, data_dir)
-    folder = output_path(spark, data_dir, "merged_fact")
+    base = materialize.input_fingerprint(spark, tables, [t for t in materialize.FACT_INPUTS if t != "train_lines"])
+    folder = f"{output_path(spark, data_dir, 'merged_fact')}/base-{materialize.LAYOUT}-{base}"
     parts = lambda: [f"{folder}/{v}" for v in runtime.committed_versions(spark, folder)]
     cleaned = lambda lines, rank: fact_ops.clean_and_dedupe(fact_ops.enrich(
         fact_ops.tag_lines(lines, rank), tables.products(), tables.aisles(), tables.departments(),

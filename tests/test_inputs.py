@@ -85,6 +85,17 @@ def test_merging_twice_adds_nothing_and_keeps_old_parts(spark):
     assert pairs == sorted(tuple(r) for r in expected)
 
 
+def test_merging_follows_changed_earlier_lines(spark):
+    folder = tiny("merge-changed")
+    pairs = lambda df: sorted(tuple(r) for r in df.select("order_id", "product_id").collect())
+    lines = pq.read_table(os.path.join(folder, "train_lines.parquet"))
+    pq.write_table(lines.slice(0, 7), os.path.join(folder, "train_lines.parquet"))
+    half = pairs(jobs.merge_lines_into_fact(spark, folder))
+    pq.write_table(lines.slice(7), os.path.join(folder, "prior_lines.parquet"))
+    merged = pairs(jobs.merge_lines_into_fact(spark, folder))
+    assert len(merged) > len(half) and merged == pairs(jobs.build_fact(spark, folder))
+
+
 def test_streamed_sales_do_not_depend_on_the_order_of_files(spark):
     folder = tiny("stream")
     for name in ("train_lines", "prior_lines"):
