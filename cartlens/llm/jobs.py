@@ -2,10 +2,26 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact, language, language_model, mixing, neighbours, pieces, quality, secrets, simhash, token_counts
+from cartlens.runtime import ensure_checkpoint_dir, shared_root
+
+from . import (
+    exact,
+    language,
+    language_model,
+    mixing,
+    neighbours,
+    pieces,
+    quality,
+    secrets,
+    simhash,
+    token_counts,
+    token_files,
+)
 from .common import read_table, text_batches, training_side
 
 
@@ -72,6 +88,15 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
 
 
+def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place, length and checksum in token files written for the whole corpus."""
+    ensure_checkpoint_dir(spark)
+    folder = f"{shared_root(spark)}/token-files/{uuid.uuid4().hex}"
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, end=2)
+    return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens",
+                                                              F.crc32("ids").alias("ids_crc32"))
+
+
 def quality_labelled(spark: SparkSession, data_dir: str, docs: DataFrame) -> DataFrame:
     """A bounded sample of those of ``docs`` that the labels table rates, with ``wanted``."""
     labels = read_table(spark, data_dir, "labels").where("quality is not null")
