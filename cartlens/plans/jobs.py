@@ -16,9 +16,11 @@ from cartlens.config import Economics, Mining, Models, Recommend
 from cartlens.operators import campaigns as campaign_ops
 from cartlens.operators import clustering as cluster_ops
 from cartlens.operators import fact as fact_ops
+from cartlens.operators import history
 from cartlens.operators import lookup as lookup_ops
 from cartlens.operators import mining as mining_ops
 from cartlens.operators import models as model_ops
+from cartlens.operators import nextorder, profit
 from cartlens.operators import products as product_ops
 from cartlens.operators import recommend as rec_ops
 from cartlens.operators import reorder as reorder_ops
@@ -209,6 +211,22 @@ def approx_basket_size_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return report_ops.approx_basket_size_quantiles(sizes_of(spark, data_dir))
 
 
+# ---------------------------------------------------------------- purchases in time
+
+
+def product_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit of every product from the prices and quantities of each order."""
+    tables = Tables(spark, data_dir)
+    return profit.product_profitability(materialize.stored_dated_lines(spark, data_dir), tables.prices(),
+                                        tables.quantities())
+
+
+def predict_next_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of every product a shopper bought before to be in their latest order."""
+    return nextorder.predict_next_orders(materialize.stored_dated_lines(spark, data_dir),
+                                         history.first_headers(Tables(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- mining
 
 

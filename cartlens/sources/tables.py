@@ -29,6 +29,11 @@ ORDER_ATTRIBUTES = ("order_id", "user_id", "order_dow", "order_hour_of_day", "da
 CARTS = {"cart_id": "bigint", "items": "array<string>", "created_at": "timestamp"}
 LOOKUPS = {"request_id": "bigint", "code": "string", "product_name": "string", "requested_at": "timestamp"}
 
+PRICES = {"price_id": "bigint", "product_id": "bigint", "valid_from": "timestamp", "price_cents": "int",
+          "cost_cents": "int"}
+QUANTITIES = {"order_id": "bigint", "product_id": "bigint", "quantity": "int"}
+VISITS = {"cart_id": "bigint", "user_id": "bigint", "store_id": "bigint"}
+
 ORDER_COLS = ("_file", "_row")
 
 
@@ -128,6 +133,15 @@ class Tables:
     def carts(self) -> DataFrame:
         return self._read("carts", CARTS, ("cart_id", "items"), ordered=True)
 
+    def prices(self) -> DataFrame:
+        return self._read("product_prices", PRICES, ("product_id", "valid_from", "price_cents"))
+
+    def quantities(self) -> DataFrame:
+        return self._read("line_quantities", QUANTITIES, ("order_id", "product_id", "quantity"))
+
+    def cart_visits(self) -> DataFrame:
+        return self._read("cart_visits", VISITS, ("cart_id", "user_id"))
+
     def lookups(self) -> DataFrame:
         return self._read("lookup_requests", LOOKUPS, ("request_id",), ordered=True)
 

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 BASKET_TABLES = ("departments", "aisles", "products", "basket_orders", "prior_lines", "train_lines",
-                 "carts", "lookup_requests")
+                 "carts", "lookup_requests", "product_prices", "line_quantities", "cart_visits")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
