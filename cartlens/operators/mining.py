@@ -26,6 +26,8 @@ RULE_COLUMNS = ["rule_rank", "rule", "antecedents", "consequents", "antecedent_s
 BUNDLE_USE = "Best for bundle or checkout recommendation"
 SHELF_USE = "Good for shelf placement or coupon test"
 TEST_USE = "Use carefully as a test rule"
+#: Frequent sets that are broadcast, at most about 30 MB.
+BROADCAST_SETS = 200_000
 
 
 def top_names(strategy: DataFrame, top_n: int) -> DataFrame:
@@ -44,8 +46,20 @@ def build_baskets(fact: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def basket_matrix(baskets: DataFrame, names: list[str]) -> DataFrame:
-    """One-hot view: one boolean column per top name (``names`` is bounded by ``top_n``)."""
-    return baskets.select("order_id", *[F.array_contains("items", n).alias(n) for n in sorted(names)])
+    """One-hot view: one boolean column per top name (``names`` is bounded by ``top_n``).
+
+    Tables can't have columns that differ only in case, so a name that equals an
+    earlier column but for its case gets a number: "banana (2)".
+    """
+    columns, taken = [], {"order_id"}
+    for name in sorted(names):
+        column, number = name, 1
+        while column.lower() in taken:
+            number += 1
+            column = f"{name} ({number})"
+        taken.add(column.lower())
+        columns.append(F.array_contains("items", name).alias(column))
+    return baskets.select("order_id", *columns)
 
 
 def weighted_baskets(baskets: DataFrame) -> DataFrame:
@@ -58,6 +72,17 @@ def _frequent(counts: DataFrame, n_baskets: int, min_support: float) -> DataFram
     return counts.where(sup >= F.lit(min_support)).withColumn("support", sup)
 
 
+def _holding(rows: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` is among the frequent items or sets.
+
+    Their number is bounded by the support and the number of best sellers, not by
+    the baskets.  Up to ``BROADCAST_SETS`` of them are sent to every task, so that
+    no basket item is shuffled; more are joined as Spark sees fit.
+    """
+    few = sets.limit(BROADCAST_SETS + 1).count() <= BROADCAST_SETS
+    return rows.join(F.broadcast(sets) if few else sets, column, "left_semi")
+
+
 def frequent_itemsets(baskets: DataFrame, min_support: float, max_len: int = 3,
                       n_baskets: int | None = None) -> DataFrame:
     """Every set of 1..``max_len`` names with ``freq / N >= min_support``.
@@ -78,9 +103,7 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, max_len: int = 3,
     f1 = _frequent(singles.groupBy("item").agg(F.sum("w").alias("freq")), n, min_support).checkpoint()
     levels = [f1.select(F.array("item").alias("items"), "freq", "support")]
     # Per basket, the frequent 1-sets it holds, with the position of their last item.
-    keep = f1.select("item")
-    cur = (wb.select("items", "w", F.posexplode("items").alias("last", "item"))
-           .join(keep, "item", "left_semi")
+    cur = (_holding(wb.select("items", "w", F.posexplode("items").alias("last", "item")), f1.select("item"), "item")
            .select("items", "w", F.array("item").alias("set"), "last"))
     for k in range(2, max_len + 1):
         ext = cur.select("items", "w", "set", "last",
@@ -93,7 +116,7 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, max_len: int = 3,
             break
         levels.append(fk.select(F.col("set").alias("items"), "freq", "support"))
         if k < max_len:
-            cur = ext.join(fk.select("set"), "set", "left_semi")
+            cur = _holding(ext, fk.select("set"), "set")
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
