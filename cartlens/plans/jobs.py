@@ -8,6 +8,8 @@ under the session's shared output folder (see ``cartlens.runtime``).
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from cartlens import runtime
 from cartlens.config import Economics, Mining, Models, Recommend
 from cartlens.operators import campaigns as campaign_ops
 from cartlens.operators import clustering as cluster_ops
+from cartlens.operators import conversion, demand
 from cartlens.operators import fact as fact_ops
 from cartlens.operators import history
 from cartlens.operators import lookup as lookup_ops
@@ -26,6 +29,7 @@ from cartlens.operators import recommend as rec_ops
 from cartlens.operators import reorder as reorder_ops
 from cartlens.operators.knn import knn_votes
 from cartlens.operators import reports as report_ops
+from cartlens.operators import shoppers as shopper_ops
 from cartlens.plans import materialize, pipeline
 from cartlens.sources.csv import export_csv
 from cartlens.sources.tables import MinimalExtract, Tables
@@ -227,6 +231,34 @@ def predict_next_orders(spark: SparkSession, data_dir: str) -> DataFrame:
                                          history.first_headers(Tables(spark, data_dir)))
 
 
+def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that at least a twentieth of all shoppers buy one after another."""
+    return shopper_ops.purchase_sequences(materialize.stored_dated_lines(spark, data_dir))
+
+
+def replenishment_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each shopper will need a product again."""
+    return shopper_ops.replenishment_cycle(materialize.stored_dated_lines(spark, data_dir))
+
+
+def cart_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often recommended products are bought within 30 days of a cart."""
+    tables = Tables(spark, data_dir)
+    return conversion.cart_conversion(tables.carts(), tables.cart_visits(),
+                                      materialize.stored_dated_lines(spark, data_dir),
+                                      recommend_for_carts(spark, data_dir))
+
+
+def demand_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand by department, weekday and hour, with all totals."""
+    return demand.demand_cube(fact_of(spark, data_dir))
+
+
+def rolling_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moving 28-day units of every product, day by day."""
+    return demand.rolling_demand(materialize.stored_dated_lines(spark, data_dir))
+
+
 # ---------------------------------------------------------------- mining
 
 
@@ -247,6 +279,11 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize.stored_itemsets(spark, data_dir, MINING)
 
 
+def frequent_itemsets_fpgrowth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequent itemsets, found by FP-Growth."""
+    return materialize.stored_itemsets(spark, data_dir, replace(MINING, algorithm="fpgrowth"))
+
+
 def itemset_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return mining_ops.itemset_report(frequent_itemsets(spark, data_dir))
 
