@@ -4,15 +4,14 @@ A folder holds one shard per task, in ascending order of doc_id:
 
 - ``<name>.ids``: the ids of all its documents end to end, as unsigned
   little-endian integers of 2 bytes (4 if the vocabulary has more than 65,536 ids);
-- ``<name>.offsets``: one 64-bit integer per document and one more: where the
-  document starts, counted in ids over *all* shards, and where the last one ends;
+- ``<name>.offsets``: one 64-bit integer per document and one more: where in the
+  shard the document starts, counted in ids, and where the last one ends;
 - ``<name>.keys``: the documents' 64-bit doc_ids, 0 for null;
-- ``shards``: a Parquet table that names the shards with their sizes.
+- ``shards``: a Parquet table that names the shards, with their sizes and the
+  number of ids in all shards before them (``base``), a prefix sum of the sizes.
 
-Documents are encoded and sorted first; prefix sums over the shards' sizes then
-give each shard the offset it starts at, so all shards are written at once.  A
-shard counts only once the table names it: files of a task that was lost or run
-twice are never read.
+All shards are written at once.  A shard counts only once the table names it:
+files of a task that was lost or run twice are never read.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -78,22 +77,6 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
-def encode_flat(text: Column, model: str, end: int) -> Column:
-    """Ids of each text and the ``end`` id as flat integers; null counts as empty."""
-
-    @F.arrow_udf("binary")
-    def coded(texts: pa.Array) -> pa.Array:
-        return pa.array(word_encoder(model).encode(texts.to_pylist(), end), pa.binary())
-
-    return coded(text)
-
-
-def _flat(column: pa.Array) -> tuple[memoryview, np.ndarray]:
-    """The bytes of all values of a binary column, end to end and without a copy, and where each value ends."""
-    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
-    return memoryview(column.buffers()[2] or b"")[ends[0]:ends[-1]], ends[1:].astype(np.int64) - ends[0]
-
-
 def write_token_files(docs: DataFrame, folder: str, end: int, tokenizer_path: str | None = None) -> None:
     """Encode the texts of ``docs`` (long ``doc_id``, ``text``) and write them to ``folder``.
 
@@ -103,44 +86,43 @@ def write_token_files(docs: DataFrame, folder: str, end: int, tokenizer_path: st
     one come first.  An empty table gives no shards.  Other columns aren't read.
     """
     model = read_tokenizer(tokenizer_path)
-    width = word_encoder(model).width
-    rows = text_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"),
-                                     F.monotonically_increasing_id().alias("place"),
-                                     encode_flat(F.col("text"), model, end).alias("ids"))
-    ordered = saved(rows.repartitionByRange("doc_id", "place").sortWithinPartitions("doc_id", "place")
-                    .select("doc_id", "ids", F.spark_partition_id().alias("shard")))
-    sizes = ordered.groupBy("shard").agg(F.sum(F.octet_length("ids")).alias("size"))
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    # one row per shard
-    bases = sizes.select("shard", (F.coalesce(F.sum("size").over(before), F.lit(0)) / width).cast("long").alias("base"))
+    store, path = fs.FileSystem.from_uri(folder)
+    store.create_dir(path, recursive=True)
+    ordered = (text_batches(docs)
+               .select(F.col("doc_id").cast("long").alias("doc_id"), "text",
+                       F.monotonically_increasing_id().alias("place"))
+               .repartitionByRange("doc_id", "place").sortWithinPartitions("doc_id", "place")
+               .select("doc_id", "text", F.spark_partition_id().alias("shard")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = fs.FileSystem.from_uri(folder)
-        name, shard, rows, nulls, at = uuid.uuid4().hex, None, 0, 0, 0
-        files = []
+        encoder, name = word_encoder(model), uuid.uuid4().hex
+        shard, files, rows, nulls, at = None, [], 0, 0, 0
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            keys, (ids, ends) = batch.column("doc_id"), _flat(batch.column("ids"))
             if shard is None:
-                shard, at = batch.column("shard")[0].as_py(), batch.column("base")[0].as_py()
+                shard = batch.column("shard")[0].as_py()
                 files = [store.open_output_stream(f"{path}/{name}.{kind}") for kind in ("ids", "offsets", "keys")]
-                files[1].write(np.array(at, "<i8").tobytes())
-            files[0].write(ids)
-            files[1].write((at + ends // width).astype("<i8").tobytes())
+                files[1].write(np.array(0, "<i8").tobytes())
+            keys, ids = batch.column("doc_id"), encoder.encode(batch.column("text").to_pylist(), end)
+            ends = at + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))) // encoder.width
+            files[0].write(b"".join(ids))
+            files[1].write(ends.astype("<i8").tobytes())
             files[2].write(keys.fill_null(0).to_numpy().astype("<i8").tobytes())
-            rows, nulls, at = rows + len(keys), nulls + keys.null_count, at + len(ids) // width
+            rows, nulls, at = rows + len(keys), nulls + keys.null_count, int(ends[-1])
         for file in files:
             file.close()
         if shard is not None:
             yield pa.RecordBatch.from_arrays(
-                [pa.array([shard], pa.int32()), pa.array([name]), pa.array([rows]), pa.array([nulls]),
-                 pa.array([width], pa.int32())], ["shard", "name", "documents", "nulls", "width"])
+                [pa.array([shard], pa.int32()), pa.array([name]), *[pa.array([n]) for n in (rows, nulls, at)],
+                 pa.array([encoder.width], pa.int32())], ["shard", "name", "documents", "nulls", "size", "width"])
 
-    store, path = fs.FileSystem.from_uri(folder)
-    store.create_dir(path, recursive=True)
-    (ordered.join(F.broadcast(bases), "shard").mapInArrow(write, "shard int, name string, documents long, nulls long, width int")
-     .write.parquet(f"{folder}/shards"))
+    shards = saved(ordered.mapInArrow(
+        write, "shard int, name string, documents long, nulls long, size long, width int"))
+    # one row per shard
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    shards.withColumn("base", F.coalesce(F.sum("size").over(before), F.lit(0))).write.parquet(f"{folder}/shards")
 
 
 def _open_flat(store: fs.FileSystem, path: str, kind: str) -> np.ndarray:
@@ -165,14 +147,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         for row in (row for batch in batches for row in batch.to_pylist()):
             ids, offsets, keys = (_open_flat(store, f"{path}/{row['name']}.{kind}", form) for kind, form in
                                   (("ids", f"<u{row['width']}"), ("offsets", "<i8"), ("keys", "<i8")))
-            places, first = offsets - offsets[0], 0
+            first = 0
             while first < len(keys):
-                last = max(first + 1, int(np.searchsorted(places, places[first] + READ_BYTES // 4, "right")) - 1)
-                data = ids[places[first]:places[last]].astype("<u4").tobytes()
-                ends = ((places[first:last + 1] - places[first]) * 4).astype(np.int32)
+                last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + READ_BYTES // 4, "right")) - 1)
+                data = ids[offsets[first]:offsets[last]].astype("<u4").tobytes()
+                ends = ((offsets[first:last + 1] - offsets[first]) * 4).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(keys[first:last], pa.int64(), mask=np.arange(first, last) < row["nulls"]),
-                    pa.array(offsets[first:last], pa.int64()), pa.array(np.diff(offsets[first:last + 1]), pa.int64()),
+                    pa.array(row["base"] + offsets[first:last], pa.int64()), pa.array(np.diff(offsets[first:last + 1]), pa.int64()),
                     pa.Array.from_buffers(pa.binary(), last - first, [None, pa.py_buffer(ends), pa.py_buffer(data)]),
                 ], ["doc_id", "start", "n_tokens", "ids"])
                 first = last

@@ -38,10 +38,10 @@ def test_shards_can_be_mapped_into_memory(spark, tmp_path):
     for shard in spark.read.parquet(f"{folder}/shards").orderBy("shard").collect():
         ids = np.memmap(f"{folder}/{shard['name']}.ids", "<u2", "r")
         offsets = np.memmap(f"{folder}/{shard['name']}.offsets", "<i8", "r")
-        assert offsets[0] == total and len(offsets) == shard["documents"] + 1
-        assert (ids[offsets[1:] - total - 1] == 2).all()
-        total = int(offsets[-1])
-        assert total - offsets[0] == len(ids)
+        assert offsets[0] == 0 and offsets[-1] == len(ids) and len(offsets) == shard["documents"] + 1
+        assert (ids[offsets[1:] - 1] == 2).all()
+        assert shard["base"] == total
+        total += len(ids)
 
 
 def test_an_empty_table_gives_no_documents(spark, tmp_path):
