@@ -1,12 +1,15 @@
 """Prepares a training corpus: quality filter, duplicates, source mix, token ids.
 
 Each stage takes what the one before it kept.  All but the last return documents.
-Documents are judged row by row, so their ids may be null or repeated.
+Documents are judged row by row, so their ids may be null or repeated, and they
+may have further columns of any name.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +22,22 @@ from cartlens.runtime import shared_root
 ROW = "_row"
 
 
+def with_any_columns(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """``stage``, which names its own columns with a leading "_", for tables that have such columns too."""
+
+    @wraps(stage)
+    def renamed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        names = docs.columns
+        if not any(name.startswith("_") for name in names):
+            return stage(spark, docs, sf_dir)
+        free = max(names, key=len).lstrip("_") + "_" * len(max(names, key=len))  # longer than any name
+        others = [f"{free}{i}" if name.startswith("_") else name for i, name in enumerate(names)]
+        return stage(spark, docs.toDF(*others), sf_dir).toDF(*names)
+
+    return renamed
+
+
+@with_any_columns
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects.
 
@@ -40,6 +59,7 @@ def keep_first(keyed: DataFrame, groups: DataFrame) -> DataFrame:
     return keyed.join(groups.join(first.select(f"first.{ROW}"), ROW, "left_anti").select(ROW), ROW, "left_anti")
 
 
+@with_any_columns
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of all documents with equal text, whether or not their ids are null or repeated."""
     keyed = with_row_key(docs, ROW)
@@ -48,6 +68,7 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return keep_first(keyed, groups).select(docs.columns)
 
 
+@with_any_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each near-duplicate group, whether or not their ids are null or repeated."""
     keyed = with_row_key(docs, ROW)
@@ -56,6 +77,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return keep_first(keyed, groups).select(docs.columns)
 
 
+@with_any_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its target share of words."""
     keyed = with_row_key(docs, ROW)
