@@ -8,7 +8,6 @@ towards a few landmark texts; a text is scored by two matrix products.
 
 from __future__ import annotations
 
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +24,6 @@ TRAIN_ROWS, LANDMARKS = 800, 300
 RIDGE = 1e-3
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]").search
-
 
 def ngram_presence(text: str | None) -> np.ndarray:
     """Which hashed n-grams a text has, as bytes 0 and 1."""
@@ -100,11 +97,13 @@ def identify_language(docs: DataFrame, labelled: DataFrame, train_rows: int = TR
             found = np.stack([ngram_presence(t) for t in part]).astype(np.float32)
             values = kernel(found, landmarks) @ weights if languages else np.zeros((len(part), 1))
             for text, row in zip(part, values, strict=True):
-                known = bool(languages and text and _LETTER(text))
+                known = bool(languages and text and any(map(str.isalpha, text)))
                 names.append(languages[int(row.argmax())] if known else UNKNOWN)
                 scores.append(float(min(1.0, max(0.0, row.max()))) if known else 0.0)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                           ["lang_pred", "lang_score"])
 
-    return (docs.drop("lang_pred", "lang_score").withColumn("_found", classify(F.col("text")))
-            .select("*", "_found.lang_pred", "_found.lang_score").drop("_found"))
+    kept = docs.drop("lang_pred", "lang_score")
+    found = max(kept.columns, key=len) + "_"  # longer than any name of the table
+    return (kept.withColumn(found, classify(F.col("text")))
+            .select(*kept.columns, f"{found}.lang_pred", f"{found}.lang_score"))

@@ -18,6 +18,17 @@ def test_each_text_stays_once_whatever_its_ids(spark):
         assert found == sorted([(1, PROSE), (1, OTHER), (None, "alone")], key=str)
 
 
+def test_documents_may_have_columns_of_any_name(spark):
+    rows = [(1, PROSE, "a", 7, "x", 1), (2, PROSE, "a", 8, "y", 2), (3, OTHER, "b", 9, "z", 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _row int, _file string, _copies int")
+    for stage in (corpus_pipeline.drop_exact_duplicates, corpus_pipeline.drop_near_duplicates):
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns
+        assert sorted(map(tuple, found.collect())) == [rows[0], rows[2]]
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == docs.columns and {tuple(r) for r in mixed.collect()} <= set(rows)
+
+
 def test_documents_without_ids_are_filtered_and_mixed_like_others(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     without = docs.withColumn("doc_id", F.lit(None).cast("long"))
