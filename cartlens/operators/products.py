@@ -110,12 +110,14 @@ def product_sales(fact: DataFrame, econ: Economics = Economics()) -> DataFrame:
     return out.select(*SALES_COLUMNS)
 
 
-def add_scores(sales: DataFrame, econ: Economics = Economics()) -> DataFrame:
+def add_scores(sales: DataFrame, econ: Economics = Economics(), middle_position: bool = False) -> DataFrame:
     """Add restock, markdown, bundle, retention and promotion scores, risk level and promo economics.
 
     The column maxima form a one-row aggregate that is broadcast to every
     product.  Terms are added in the documented order so floating point sums
-    come out the same everywhere.
+    come out the same everywhere.  A product without any cart position has no
+    bundle potential, unless ``middle_position`` lets all products score in the
+    middle for their position when no line has one.
     """
     maxima = sales.agg(max1("units").alias("_mu"), max1("orders").alias("_mo"),
                        max1("avg_cart_position").alias("_mp"), max1("estimated_profit").alias("_mpr"),
@@ -123,9 +125,8 @@ def add_scores(sales: DataFrame, econ: Economics = Economics()) -> DataFrame:
     rr = F.coalesce(F.col("reorder_rate"), F.lit(0.0))
     is_c = F.when(F.col("product_class") == CLASS_C, F.lit(20.0)).otherwise(F.lit(0.0))
     is_b = F.when(F.col("product_class") == CLASS_B, F.lit(15.0)).otherwise(F.lit(0.0))
-    # lines without any cart position score in the middle
-    no_position = F.col("_np") == 0
-    pos = F.when(no_position, 0.5).otherwise(F.lit(1.0) - F.col("avg_cart_position") / F.col("_mp"))
+    in_middle = F.lit(middle_position) & (F.col("_np") == 0)
+    pos = F.when(in_middle, 0.5).otherwise(F.lit(1.0) - F.col("avg_cart_position") / F.col("_mp"))
     order_share = F.coalesce(F.col("order_share"), F.lit(0.0))
     restock = F.col("units") / F.col("_mu") * 55 + rr * 25 + F.col("orders") / F.col("_mo") * 20
     markdown = (F.lit(1.0) - F.col("units") / F.col("_mu")) * 55 + (F.lit(1.0) - rr) * 25 + is_c
@@ -155,9 +156,9 @@ def product_scores(sales: DataFrame, econ: Economics = Economics()) -> DataFrame
     return add_scores(sales, econ).select(*SCORE_COLUMNS)
 
 
-def product_strategy(fact: DataFrame, econ: Economics = Economics()) -> DataFrame:
+def product_strategy(fact: DataFrame, econ: Economics = Economics(), middle_position: bool = False) -> DataFrame:
     """The whole product table: sales columns and scores, one row per name."""
-    return add_scores(product_sales(fact, econ), econ).select(*STRATEGY_COLUMNS)
+    return add_scores(product_sales(fact, econ), econ, middle_position).select(*STRATEGY_COLUMNS)
 
 
 # Equivalent SQL (DuckDB dialect), an independent statement of the result used by the tests,: the product table from the fact CTE.

@@ -95,7 +95,8 @@ def strategy_from_minimal_extract(spark: SparkSession, data_dir: str) -> DataFra
     positions every product scores in the middle for its position.
     """
     fact = store(fact_ops.build_fact(MinimalExtract(spark, data_dir)), spark, data_dir, "minimal_fact")
-    return product_ops.product_strategy(fact, ECON).withColumn("reorder_rate", F.coalesce("reorder_rate", F.lit(0.0)))
+    strategy = product_ops.product_strategy(fact, ECON, middle_position=True)
+    return strategy.withColumn("reorder_rate", F.coalesce("reorder_rate", F.lit(0.0)))
 
 
 # ---------------------------------------------------------------- reports
@@ -561,7 +562,8 @@ def _refresh_builders(spark, data_dir) -> dict:
 
 def refresh_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and write all seventeen tables; after a stop, a rerun finishes only the missing ones."""
-    return pipeline.refresh_all(spark, data_dir, _refresh_builders(spark, data_dir))
+    return pipeline.refresh_all(spark, data_dir, _refresh_builders(spark, data_dir),
+                                materialize.input_fingerprint(spark, Tables(spark, data_dir)))
 
 
 def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:

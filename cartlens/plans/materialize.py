@@ -21,7 +21,7 @@ from cartlens.operators import products as product_ops
 from cartlens.sources.tables import Tables
 
 #: Part of every stored table's path; raise it when the layout or the logic of a stored table changes.
-LAYOUT = 2
+LAYOUT = 3
 FACT_INPUTS = ("train_lines", "prior_lines", "products", "aisles", "departments", "basket_orders")
 
 

@@ -55,9 +55,9 @@ def test_fact_without_earlier_orders(spark):
     assert sorted(map(tuple, alone.collect())) == sorted(map(tuple, both.collect())) != []
 
 
-def test_products_without_cart_positions_score_in_the_middle(spark):
+def test_products_without_cart_positions_have_no_bundle_potential(spark):
     found = jobs.product_strategy(spark, without_column(tiny("positions"), "add_to_cart_order"))
-    assert found.count() > 0 and found.where("bundle_potential is null").isEmpty()
+    assert found.count() > 0 and found.where("bundle_potential is not null or promotion_priority is null").isEmpty()
 
 
 def test_strategy_from_ids_and_names_alone(spark):
