@@ -103,6 +103,12 @@ def build_fact(tables: Tables, use_prior: bool = True, use_order_time: bool = Tr
     return clean_and_dedupe(joined)
 
 
+def fact_of_lines(tables: Tables, lines: DataFrame) -> DataFrame:
+    """The fact of one line table alone, e.g. of the earlier orders."""
+    return clean_and_dedupe(enrich(tag_lines(lines, 0).repartition("order_id"), tables.products(), tables.aisles(),
+                                   tables.departments(), tables.order_attributes()))
+
+
 def cleaning_report(tables: Tables, fact: DataFrame, use_prior: bool = True,
                     use_order_time: bool = True) -> DataFrame:
     """Four (step, value) rows: loaded, before cleaning, duplicate pairs removed, after cleaning.

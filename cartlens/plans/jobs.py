@@ -1,7 +1,7 @@
 """One job per report or table: ``job(spark, data_dir) -> DataFrame``.
 
-Each job reads the Parquet tables of ``data_dir`` (``<name>.parquet``), runs the
-operators with the default parameters, and returns a lazy DataFrame.  Jobs
+Each job reads the tables of ``data_dir`` (``<name>.parquet`` or ``<name>.csv``), runs
+the operators, with default parameters unless it takes others, and returns a lazy DataFrame.  Jobs
 whose product is a stored table also write it, as a new committed version
 under the session's shared output folder (see ``cartlens.runtime``).
 """
@@ -17,7 +17,7 @@ from cartlens import runtime
 from cartlens.config import Economics, Mining, Models, Recommend
 from cartlens.operators import campaigns as campaign_ops
 from cartlens.operators import clustering as cluster_ops
-from cartlens.operators import conversion, demand
+from cartlens.operators import conversion, demand, factors
 from cartlens.operators import fact as fact_ops
 from cartlens.operators import history
 from cartlens.operators import lookup as lookup_ops
@@ -55,8 +55,8 @@ def fact_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize.stored_fact(spark, data_dir)
 
 
-def strategy_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize.stored_strategy(spark, data_dir, ECON)
+def strategy_of(spark: SparkSession, data_dir: str, econ: Economics = ECON) -> DataFrame:
+    return materialize.stored_strategy(spark, data_dir, econ)
 
 
 # ---------------------------------------------------------------- fact
@@ -81,9 +81,12 @@ def product_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return strategy_of(spark, data_dir).select(*product_ops.SCORE_COLUMNS)
 
 
-def product_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product table (stored once per input state), exported as CSV unless empty, ordered by rank."""
-    stored = strategy_of(spark, data_dir)
+def product_strategy(spark: SparkSession, data_dir: str, econ: Economics = ECON) -> DataFrame:
+    """The product table (stored once per input state), exported as CSV unless empty, ordered by rank.
+
+    ``econ`` holds the shop's own price, margin, discount and uplift.
+    """
+    stored = strategy_of(spark, data_dir, econ)
     export_csv(stored.orderBy("product_rank"), output_path(spark, data_dir, "exports") + "/product_strategy")
     return stored.orderBy("product_rank")
 
@@ -232,6 +235,13 @@ def predict_next_orders(spark: SparkSession, data_dir: str) -> DataFrame:
                                          history.first_headers(Tables(spark, data_dir)))
 
 
+def recommend_for_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight products for every shopper that they never bought, learned from earlier orders alone."""
+    tables = Tables(spark, data_dir)
+    past, latest = (fact_ops.fact_of_lines(tables, lines) for lines in (tables.prior_lines(), tables.train_lines()))
+    return factors.recommend_new_products(past, latest)
+
+
 def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that at least a twentieth of all shoppers buy one after another."""
     return shopper_ops.purchase_sequences(materialize.stored_dated_lines(spark, data_dir))
@@ -289,10 +299,14 @@ def itemset_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return mining_ops.itemset_report(frequent_itemsets(spark, data_dir))
 
 
-def mine_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules with default parameters; itemsets and rules stored, rules exported as CSV unless empty."""
-    store(frequent_itemsets(spark, data_dir), spark, data_dir, "frequent_itemsets")
-    rules = store(rules_of(spark, data_dir), spark, data_dir, "association_rules")
+def mine_basket_rules(spark: SparkSession, data_dir: str, params: Mining = MINING) -> DataFrame:
+    """Association rules; itemsets and rules stored, rules exported as CSV unless empty.
+
+    ``params`` holds the number of products, the least support, confidence and
+    lift, and the algorithm ("apriori" or "fpgrowth", with equal rules).
+    """
+    store(materialize.stored_itemsets(spark, data_dir, params), spark, data_dir, "frequent_itemsets")
+    rules = store(rules_of(spark, data_dir, params), spark, data_dir, "association_rules")
     _export(rules_text(rules), spark, data_dir, "association_rules")
     return rules
 

@@ -96,7 +96,7 @@ def stored_rules(spark: SparkSession, data_dir: str, params) -> DataFrame:
     """Scored association rules for the mining parameters, built once per input state."""
     from cartlens.operators import mining
     tables = Tables(spark, data_dir)
-    key = f"rules-{params.top_n}-{params.min_support}-{params.max_len}-{params.min_confidence}-{params.min_lift}"
+    key = f"rules-{params.algorithm}-{params.top_n}-{params.min_support}-{params.max_len}-{params.min_confidence}-{params.min_lift}"
     return _cached(spark, tables, key, lambda: mining.association_rules(
         stored_itemsets(spark, data_dir, params), params.min_confidence, params.min_lift))
 

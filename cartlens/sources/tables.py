@@ -83,21 +83,32 @@ def with_line_numbers(df: DataFrame, name: str = "line_no") -> DataFrame:
 
 
 class Tables:
-    """The basket tables of one data folder (``<dir>/<name>.parquet`` or ``.csv``)."""
+    """The basket tables of one data folder (``<dir>/<name>.parquet`` or ``.csv``).
 
-    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
+    Without ``fmt``, each table is read from its Parquet file or, failing that,
+    from its CSV file.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, fmt: str | None = None):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.fmt = fmt
 
+    def format(self, name: str) -> str:
+        if self.fmt:
+            return self.fmt
+        stem = f"{self.data_dir}/{name}"
+        csv_only = not path_exists(self.spark, f"{stem}.parquet") and path_exists(self.spark, f"{stem}.csv")
+        return "csv" if csv_only else "parquet"
+
     def path(self, name: str) -> str:
-        return f"{self.data_dir}/{name}.{self.fmt}"
+        return f"{self.data_dir}/{name}.{self.format(name)}"
 
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name))
 
     def _read(self, name, columns, required=(), ordered=False):
-        return read_table(self.spark, self.path(name), name, columns, required, ordered, self.fmt)
+        return read_table(self.spark, self.path(name), name, columns, required, ordered, self.format(name))
 
     def train_lines(self, ordered: bool = True) -> DataFrame:
         return self._read("train_lines", LINES, ("order_id", "product_id"), ordered)
@@ -123,8 +134,8 @@ class Tables:
         """Known order-header columns; ``None`` unless at least two of them exist."""
         if not self.exists("basket_orders"):
             return None
-        raw = self.spark.read.parquet(self.path("basket_orders")) if self.fmt == "parquet" else None
-        present = set(raw.columns) if raw is not None else set(ORDER_ATTRIBUTES)
+        source = self.spark.read.format(self.format("basket_orders")).option("header", True)
+        present = set(source.load(self.path("basket_orders")).columns)
         if "order_id" not in present or len(present & set(ORDER_ATTRIBUTES)) < 2:
             return None
         cols = {c: ORDERS[c] for c in ORDER_ATTRIBUTES}
