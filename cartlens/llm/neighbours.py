@@ -44,6 +44,12 @@ def rotate(vectors: np.ndarray, seed: int) -> np.ndarray:
     return turned
 
 
+def evened(vectors: np.ndarray, power: int) -> np.ndarray:
+    """Rows divided by 2 ** (``power`` / 2), without overflow on the way."""
+    largest = np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / largest * np.exp2(np.log2(largest) - power / 2)
+
+
 def axis_order(vectors: np.ndarray, seed: int) -> np.ndarray:
     """All signed axes in order of their distance to each rotated vector."""
     turned = rotate(vectors, seed)
@@ -62,7 +68,9 @@ def best_pairs(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray,
     out = []
     for start in range(0, len(queries), 256):
         part, own = queries[start:start + 256], query_ids[start:start + 256]
-        scores = part @ vectors.T
+        with np.errstate(over="ignore", invalid="ignore"):
+            scores = part @ vectors.T
+        scores[np.isnan(scores)] = -np.inf
         scores[own[:, None] == ids[None, :]] = -np.inf
         each = np.maximum.reduceat(scores, starts, axis=1) if len(starts) < len(ids) else scores
         least = np.partition(each, -count, axis=1)[:, -count] if count < len(starts) else np.full(len(part), -np.inf)
@@ -92,7 +100,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20, tables: int
     part, and vectors of other lengths than the query's aren't compared with it.
     Vectors are hashed apart by ranges of norm, each up to 1.41 times its shortest.
     If norms differ in a range, one more coordinate makes them equal, so that the
-    nearest direction is the largest product.  A repeated id counts once.
+    nearest direction is the largest product.  A repeated id counts once.  Finite
+    vectors may be so long that products overflow: those count as infinite, and
+    vectors whose product is negative infinity or undefined aren't found.
     """
     spark = with_python(vectors)
 
@@ -103,9 +113,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20, tables: int
             & F.exists("v", lambda x: x != 0))
 
     clean, asked = usable(vectors), usable(queries)
-    norm = F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)
-    ranged = clean.withColumn("norm", norm).withColumn(
-        "range", F.coalesce(F.floor(F.log2("norm") + 0.5).cast("int"), F.lit(-2000)))
+    # the squared norm is 2 ** power; it may lie beyond what a double holds
+    largest = F.array_max(F.transform("v", F.abs))
+    power = 2 * F.log2("largest") + F.log2(F.aggregate("v", F.lit(0.0), lambda a, x: a + F.pow(x / F.col("largest"), 2)))
+    ranged = (clean.withColumn("largest", largest).withColumn("power", power)
+              .withColumn("range", F.floor(F.col("power") + 0.5).cast("int"))
+              .withColumn("norm", F.pow(F.lit(2.0), F.col("power") - F.col("range"))))
     found = ranged.groupBy(F.size("v").alias("size"), "range").agg(F.min("norm").alias("low"), F.max("norm").alias("high"))
     # per length of vectors: range, number and squared norm after lifting, 0 if the norms are equal
     ranges: dict[int, list[tuple[int, int, float]]] = {}
@@ -123,7 +136,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20, tables: int
         for batch in batches:
             for (size, own), part in batch.groupby([batch["v"].map(len), "range"]):
                 number, top = next((i, t) for r, i, t in ranges[size] if r == own)
-                rows = lifted(np.stack(part["v"].to_list()), top, False)
+                rows = lifted(evened(np.stack(part["v"].to_list()), own), top, False)
                 for table in range(tables):
                     bucket = (number * tables + table) * (1 << 20) + axis_order(rows, seed + table)[:, 0]
                     yield part[["vec_id", "v"]].assign(bucket=bucket)
@@ -137,8 +150,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20, tables: int
     def looked_into(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, part in batch.groupby(batch["v"].map(len)):
+                vectors = np.stack(part["v"].to_list())
+                directions = vectors / np.abs(vectors).max(axis=1, keepdims=True)
                 for _, number, top in ranges.get(size, []):
-                    rows = lifted(np.stack(part["v"].to_list()), top, True)
+                    rows = lifted(directions, top, True)
                     for table in range(tables):
                         first = (number * tables + table) * (1 << 20)
                         axes = axis_order(rows, seed + table)

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import saved
-from .mixing import uniform
 
 _KEYWORD = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=]"""
 #: Kind, pattern, the group that holds the secret, its least length, and what a text must match to be searched.
@@ -26,8 +25,8 @@ PATTERNS = (
 #: Characters that the models tell apart; they are what a token consists of.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 TOKEN = "[A-Za-z0-9+/_=-]{16,}"
-#: Secrets and texts that train the models, on average, and the least log-likelihood ratio of a secret.
-TRAIN_SECRETS, TRAIN_TEXTS, LEAST_RATIO = 20_000, 2_000, 12.0
+#: The least log-likelihood ratio of a secret.
+LEAST_RATIO = 12.0
 #: Sightings of a character before what follows it counts as much as what is common at all.
 FALL_BACK = 500
 
@@ -93,13 +92,12 @@ def find_secrets(docs: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame
                                 F.coalesce(tokens, empty).alias("tokens")))
 
     sure = scanned.select("doc_id", F.explode("base.value").alias("value"))
-    texts, secrets = docs.select("doc_id").count(), sure.count()
     plain = F.col("text")
     for _, pattern, *_ in PATTERNS:
         plain = F.regexp_replace(plain, pattern, " ")
     words = F.explode(F.regexp_extract_all(plain, F.lit("[A-Za-z0-9+/_=-]{6,}"), F.lit(0))).alias("value")
-    ordinary = docs.where(uniform("doc_id", F.lit("words")) * texts < TRAIN_TEXTS).select(words)
-    ratios = transition_ratios(sure.where(uniform("doc_id", "value") * secrets < TRAIN_SECRETS).select("value"), ordinary)
+    # both models learn from all texts; at most one row per pair of characters is shuffled from each task
+    ratios = transition_ratios(sure.select("value"), docs.select(words))
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
 
     def ratio(value: Column) -> Column:
