@@ -63,7 +63,9 @@ def transition_ratios(secrets: DataFrame, ordinary: DataFrame) -> list[float]:
     for tokens in (secrets, ordinary):
         pair = F.explode(F.transform(F.sequence(F.lit(1), F.char_length("value") - 1),
                                      lambda i: F.substr("value", i, F.lit(2)))).alias("pair")
-        rows = tokens.where(F.char_length("value") > 1).select(pair).groupBy("pair").count()
+        # equal tokens are counted before they are taken apart
+        rows = (tokens.where(F.char_length("value") > 1).groupBy("value").count().select(pair, "count")
+                .groupBy("pair").agg(F.sum("count").alias("count")))
         seen = {r["pair"]: r["count"] for r in rows.where(F.col("pair").rlike("^[A-Za-z0-9+/_=-]{2}$")).collect()}
         after = {a: sum(seen.get(a + b, 0) for b in ALPHABET) for a in ALPHABET}
         # rare contexts fall back to how common the next character is at all
@@ -96,7 +98,7 @@ def find_secrets(docs: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame
     for _, pattern, *_ in PATTERNS:
         plain = F.regexp_replace(plain, pattern, " ")
     words = F.explode(F.regexp_extract_all(plain, F.lit("[A-Za-z0-9+/_=-]{6,}"), F.lit(0))).alias("value")
-    # both models learn from all texts; at most one row per pair of characters is shuffled from each task
+    # both models learn from all texts
     ratios = transition_ratios(sure.select("value"), docs.select(words))
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
 
