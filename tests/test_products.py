@@ -1,8 +1,12 @@
 """The fact and the product table against equivalent SQL at the 0.01 sample size."""
 
+import contextlib
+import io
+
 from cartlens.operators import fact as fact_ops
 from cartlens.operators import products as product_ops
 from cartlens.plans import jobs
+from cartlens.sources.tables import Tables
 from tests.oracle import assert_same, run_sql
 
 
@@ -26,3 +30,21 @@ def test_product_strategy_laws(spark, sf001):
     classes = [r.product_class[0] for r in rows]
     assert classes == sorted(classes)
     assert [r.product_rank for r in rows] == list(range(1, len(rows) + 1))
+
+
+def plan_of(df) -> str:
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain()
+    return text.getvalue()
+
+
+def test_lines_are_not_dealt_by_product_or_sorted_per_pair(spark, sf0001):
+    plain = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # like a catalogue above the threshold
+    try:
+        plan = plan_of(fact_ops.build_fact(Tables(spark, sf0001)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", plain)
+    assert "BroadcastHashJoin [product_id" in plan and "SortMergeJoin [product_id" not in plan
+    assert "Window [row_number" not in plan
