@@ -48,3 +48,16 @@ def test_lines_are_not_dealt_by_product_or_sorted_per_pair(spark, sf0001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", plain)
     assert "BroadcastHashJoin [product_id" in plan and "SortMergeJoin [product_id" not in plan
     assert "Window [row_number" not in plan
+
+
+def test_only_orders_of_shared_names_are_told_apart(spark):
+    # Made-up lines: products 1 and 2 share a name and meet in order 1.
+    fact = spark.createDataFrame(
+        [(1, 1, "Tea"), (1, 2, "Tea"), (2, 1, "Tea"), (1, 3, "Milk"), (2, 3, "Milk")],
+        "order_id long, product_id long, product_name string").selectExpr(
+        "*", "1 as add_to_cart_order", "cast(null as int) as reordered", "1 as aisle_id", "1 as department_id",
+        "'a' as aisle", "'d' as department")
+    found = product_ops.name_aggregates(fact)
+    assert {(r.product_name, r.orders, r.units, r.product_id, r.reorder_rate) for r in found.collect()} == {
+        ("Tea", 2, 3, 1, None), ("Milk", 2, 2, 3, None)}
+    assert "LeftSemi" in plan_of(found)
