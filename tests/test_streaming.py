@@ -94,3 +94,32 @@ def test_stream_product_sales_any_batch_sizes(spark):
                                                     "reorder_rate").toPandas()
     assert_same(got, want, ["product_name"])
     assert_same(jobs.stream_product_sales(spark, folder), want, ["product_name"])
+
+
+def test_stream_order_upsert_rewrites_nothing(spark):
+    """Headers landing as several files: every batch keeps its own rows alone, and the latest row wins."""
+    import os
+    import tempfile
+    from datetime import datetime
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from cartlens.streaming.common import stream_root
+
+    folder = tempfile.mkdtemp(prefix="cartlens-land-")
+    landing = os.path.join(folder, "basket_orders.parquet")
+    os.makedirs(landing)
+    # Made-up headers: order 1 is corrected twice, the last correction arriving before the one it replaces.
+    chunks = [[(1, 10, 1), (2, 20, 1)], [(1, 12, 3), (3, 30, 1)], [(1, 11, 2)]]
+    for i, rows in enumerate(chunks):
+        ids, users, days = zip(*rows)
+        path = os.path.join(landing, f"part-{i}.parquet")
+        pq.write_table(pa.table({"order_id": ids, "user_id": users,
+                                 "recorded_at": pa.array([datetime(2025, 1, d) for d in days], pa.timestamp("us"))}), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    got = jobs.stream_order_upsert(spark, folder)
+    assert sorted((r.order_id, r.user_id) for r in got.collect()) == [(1, 12), (2, 20), (3, 30)]
+    stored = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet").parquet(
+        stream_root(spark, folder, "order_upsert"))
+    assert stored.count() == 5
