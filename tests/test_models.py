@@ -126,3 +126,11 @@ def test_model_benchmark_consistent(spark, sf001):
     base = test_share if majority >= 0.5 else 1 - test_share
     for name in ("Decision Tree", "Random Forest"):
         assert board[name].accuracy >= base - 0.01
+
+
+def test_split_shuffles_only_the_bucket_at_the_cut_off(spark):
+    rows = spark.range(5000).selectExpr("id as order_id", "id % 7 as product_id", "cast(id % 3 = 0 as int) as label")
+    split = reorder.stratified_split(rows)
+    assert {(r.label, r.side): r["count"] for r in split.groupBy("label", "side").count().collect()} == {
+        (0, "test"): 667, (0, "train"): 2666, (1, "test"): 333, (1, "train"): 1334}
+    assert "hashpartitioning(order_id" not in split._jdf.queryExecution().toString()
