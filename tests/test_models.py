@@ -75,6 +75,24 @@ def test_knn_matches_brute_force(spark):
         assert by_key[(q[0], q[1])] == int(labels[best].sum())
 
 
+def test_knn_copies_test_rows_to_few_cells(spark, monkeypatch):
+    # Made-up points, half of them at one place.
+    rng = np.random.default_rng(6)
+    x, q = rng.random((4000, 3)), rng.random((400, 3))
+    x[::2] = 0.5
+    label = rng.integers(0, 2, len(x))
+    stored, write = [], knn._stored
+    monkeypatch.setattr(knn, "_stored", lambda df: stored.append(write(df)) or stored[-1])
+    schema = "order_id long, product_id long, label int, f0 double, f1 double, f2 double"
+    train = spark.createDataFrame([(i, 0, int(y), *map(float, p)) for i, (y, p) in enumerate(zip(label, x))], schema)
+    test = spark.createDataFrame([(i, 1, 0, *map(float, p)) for i, p in enumerate(q)], schema)
+    got = {r.order_id: r.ones for r in knn.knn_votes(train, test, ["f0", "f1", "f2"], k=7, n_pivots=31).collect()}
+    assert got == {i: int(label[np.argsort(np.sqrt(((x - p) ** 2).sum(1)), kind="stable")[:7]].sum())
+                   for i, p in enumerate(q)}
+    assert stored[0].count() == 2007  # of the rows at one place only seven can be neighbours
+    assert stored[1].agg(F.sum(F.size("cells"))).first()[0] < 8 * len(q)
+
+
 def test_metrics_follow_predictions(spark):
     preds = spark.createDataFrame(
         [("m", i, 0, y, p) for i, (y, p) in enumerate([(1, 1), (1, 0), (0, 0), (0, 1), (1, 1), (0, 0)])],
