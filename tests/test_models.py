@@ -81,8 +81,8 @@ def test_knn_copies_test_rows_to_few_cells(spark, monkeypatch):
     x, q = rng.random((4000, 3)), rng.random((400, 3))
     x[::2] = 0.5
     label = rng.integers(0, 2, len(x))
-    stored, write = [], knn._stored
-    monkeypatch.setattr(knn, "_stored", lambda df: stored.append(write(df)) or stored[-1])
+    stored, write = [], knn.stored
+    monkeypatch.setattr(knn, "stored", lambda df: stored.append(write(df)) or stored[-1])
     schema = "order_id long, product_id long, label int, f0 double, f1 double, f2 double"
     train = spark.createDataFrame([(i, 0, int(y), *map(float, p)) for i, (y, p) in enumerate(zip(label, x))], schema)
     test = spark.createDataFrame([(i, 1, 0, *map(float, p)) for i, p in enumerate(q)], schema)

@@ -43,3 +43,12 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         assert_same(b, a, ["product_name"])
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_dated_fact_deals_lines_once(spark, sf001):
+    tables = Tables(spark, sf001)
+    dated = fact_ops.build_dated_fact(tables)
+    # one exchange for the lines and one for the order headers, as for the fact itself
+    assert _plan(dated).count("Exchange hashpartitioning(order_id") == 2
+    assert dated.select(*fact_ops.FACT_COLUMNS).exceptAll(fact_ops.build_fact(tables)).isEmpty()
+    assert dated.where("placed_at is not null").count() > 0
