@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions import safe_div
-from cartlens.runtime import ensure_checkpoint_dir
+from cartlens.operators.fact import BROADCAST_PRODUCTS
+from cartlens.runtime import sent_if_few, stored
 
 #: Weight that a purchase keeps with every further order, in the feature ``recent``.
 FADING = 0.8
@@ -81,16 +82,16 @@ def predict_next_orders(lines: DataFrame, headers: DataFrame) -> DataFrame:
     lines are unknown), ``score`` and ``product_rank``.  Shoppers without
     earlier lines have no rows.
     """
-    ensure_checkpoint_dir(lines.sparkSession)
     earlier = lines.where("eval_set = 'prior' and user_id is not null").select(
         "user_id", "product_id", "order_number", "placed_at")
-    windows = purchase_windows(earlier).checkpoint()
+    windows = stored(purchase_windows(earlier))
     # how often shoppers come back to a product, over the earlier windows; 20 orders at the usual rate are added
     repeated, passed = F.sum(F.col("count") - 1), F.sum(F.col("cut") - F.col("first"))
     usual = windows.where("not latest").agg(F.coalesce(safe_div(repeated, passed), F.lit(0.0)).alias("usual"))
     repeats = (windows.where("not latest").groupBy("product_id").agg(repeated.alias("n"), passed.alias("of"))
                .crossJoin(F.broadcast(usual))
                .select("product_id", ((F.col("n") + 20 * F.col("usual")) / (F.col("of") + 20)).alias("repeats")))
+    repeats = sent_if_few(stored(repeats), BROADCAST_PRODUCTS)  # so that windows aren't dealt by product
     latest = headers.where("eval_set in ('train', 'test') and user_id is not null").select(
         "order_id", "user_id", "eval_set", F.col("placed_at").alias("order_placed"))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")

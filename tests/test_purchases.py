@@ -76,3 +76,8 @@ def test_no_earlier_orders_give_no_predictions(spark):
     headers = spark.createDataFrame([(1, 2, "train", 1, day(0))],
                                     "order_id long, user_id long, eval_set string, order_number int, placed_at timestamp")
     assert nextorder.predict_next_orders(lines, headers).count() == 0
+
+
+def test_predictions_are_not_dealt_by_product(spark, sf001):
+    plan = jobs.predict_next_orders(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(product_id" not in plan
