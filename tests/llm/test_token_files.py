@@ -7,7 +7,7 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
-from cartlens.llm.token_files import read_token_files, write_token_files
+from cartlens.llm.token_files import WordEncoder, read_token_files, read_tokenizer, write_token_files
 
 # Made-up texts: white space of all kinds, a special token's own text, scripts, repeated and missing ids.
 TEXTS = [None, "", " ", "one two", "  two\n \n spaces\t\tand  tabs ", "a   b　c \x1c  d!\x1c!", "it's <|endoftext|> here",
@@ -47,3 +47,12 @@ def test_shards_can_be_mapped_into_memory(spark, tmp_path):
 def test_an_empty_table_gives_no_documents(spark, tmp_path):
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), f"{tmp_path}/tokens", end=2)
     assert read_token_files(spark, f"{tmp_path}/tokens").count() == 0
+
+
+def test_a_word_is_encoded_once_whatever_marks_follow_it():
+    # made-up words: plain ones, and those whose marks or letters belong together
+    texts = ["harbour, harbour. (harbour) 12% 12, día: día. don't. &. a_b, x²? Ⅷ. é́. <|endoftext|>."]
+    encoder = WordEncoder(read_tokenizer())
+    ids = np.frombuffer(encoder.encode(texts, 2)[0], "<u2").tolist()
+    assert ids == [*encoder.tokenizer.encode(texts[0], add_special_tokens=False).ids, 2]
+    assert {" harbour", " 12", " día"} <= set(encoder)
