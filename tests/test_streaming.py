@@ -65,14 +65,17 @@ def test_stream_carts_and_lookups_equal_batch(spark, sf001):
 
 
 def test_stream_product_sales_any_batch_sizes(spark):
-    """Lines landing as several files (one per micro-batch), repeats spread over them."""
+    """Lines landing as several files, together and while the stream has stopped, repeats spread over them."""
     import os
+    import shutil
     import tempfile
     import time
 
     import pyarrow as pa
     import pyarrow.parquet as pq
 
+    from cartlens import runtime
+    from cartlens.streaming.common import stream_root
     from tests.fixtures import LINES, write_tiny_tables
 
     folder = write_tiny_tables(tempfile.mkdtemp(prefix="cartlens-land-"))
@@ -94,6 +97,17 @@ def test_stream_product_sales_any_batch_sizes(spark):
                                                     "reorder_rate").toPandas()
     assert_same(got, want, ["product_name"])
     assert_same(jobs.stream_product_sales(spark, folder), want, ["product_name"])
+    # All files that had arrived were one batch; the same files, arriving one after another, give one batch each.
+    batches = lambda data: runtime.list_children(spark, f"{stream_root(spark, data, 'product_sales')}/pairs")
+    assert len(batches(folder)) == 1
+    later = write_tiny_tables(tempfile.mkdtemp(prefix="cartlens-land-"))
+    os.remove(os.path.join(later, "train_lines.parquet"))
+    os.makedirs(os.path.join(later, "train_lines.parquet"))
+    for i in range(len(chunks)):
+        shutil.copy2(os.path.join(landing, f"part-{i}.parquet"), os.path.join(later, "train_lines.parquet"))
+        got = jobs.stream_product_sales(spark, later)
+        assert len(batches(later)) == i + 1
+    assert_same(got, want, ["product_name"])
 
 
 def test_stream_order_upsert_rewrites_nothing(spark):
