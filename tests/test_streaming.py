@@ -137,3 +137,25 @@ def test_stream_order_upsert_rewrites_nothing(spark):
     stored = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet").parquet(
         stream_root(spark, folder, "order_upsert"))
     assert stored.count() == 5
+
+
+def test_stream_carts_of_many_files_meet_baskets_once(spark, tmp_path):
+    """Carts landing as several files are one batch, with the recommendations of a batch job."""
+    import pyarrow.parquet as pq
+
+    from cartlens import runtime
+    from cartlens.streaming.common import stream_root
+    from tests.fixtures import write_tiny_tables
+
+    (tmp_path / "batch").mkdir()
+    (tmp_path / "land").mkdir()
+    whole, landed = write_tiny_tables(str(tmp_path / "batch")), write_tiny_tables(str(tmp_path / "land"))
+    carts = pq.read_table(f"{whole}/carts.parquet")
+    (tmp_path / "land" / "carts.parquet").unlink()
+    (tmp_path / "land" / "carts.parquet").mkdir()
+    for first in (0, 3, 6):
+        pq.write_table(carts.slice(first, 3), f"{landed}/carts.parquet/part-{first}.parquet")
+    want = jobs.recommend_for_carts(spark, whole).toPandas()
+    assert_same(jobs.stream_cart_recommendations(spark, landed), want, ["cart_id", "recommended_product"])
+    table = f"{stream_root(spark, landed, 'cart_recommendations-diversified')}/table"
+    assert len(runtime.list_children(spark, table)) == 1
