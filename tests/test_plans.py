@@ -6,7 +6,7 @@ import contextlib
 import io
 
 from cartlens.operators import fact as fact_ops
-from cartlens.operators import products
+from cartlens.operators import products, reports
 from cartlens.sources.tables import Tables
 from tests.oracle import assert_same
 
@@ -52,3 +52,11 @@ def test_dated_fact_deals_lines_once(spark, sf001):
     assert _plan(dated).count("Exchange hashpartitioning(order_id") == 2
     assert dated.select(*fact_ops.FACT_COLUMNS).exceptAll(fact_ops.build_fact(tables)).isEmpty()
     assert dated.where("placed_at is not null").count() > 0
+
+
+def test_reports_do_not_repeat_lines_to_count_them(spark, sf001):
+    fact = fact_ops.build_fact(Tables(spark, sf001))
+    rules = spark.createDataFrame([], "rule string")
+    for report in (reports.demand_rollup(fact, "department"),
+                   reports.headline_kpis(fact, reports.basket_sizes(fact), rules)):
+        assert "Expand" not in _plan(report)
