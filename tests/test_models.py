@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cartlens.config import Models
 from cartlens.operators import clustering, knn, models, reorder
 from cartlens.plans import jobs, materialize
 
@@ -152,3 +154,20 @@ def test_split_shuffles_only_the_bucket_at_the_cut_off(spark):
     assert {(r.label, r.side): r["count"] for r in split.groupBy("label", "side").count().collect()} == {
         (0, "test"): 667, (0, "train"): 2666, (1, "test"): 333, (1, "train"): 1334}
     assert "hashpartitioning(order_id" not in split._jdf.queryExecution().toString()
+
+
+def test_model_rows_of_one_file_are_dealt_over_all_cores(spark, monkeypatch):
+    rows = [(i, i % 7, *[float((i * k) % 11) for k in range(1, 10)], i % 2, "test" if i % 5 == 0 else "train")
+            for i in range(4000)]
+    names = [*reorder.KEYS, *reorder.FEATURES, "label", "side"]
+    split = spark.createDataFrame(rows, names).withColumn("label", F.col("label").cast("int")).coalesce(1)
+    tasks = []
+
+    def fit(self, df):
+        tasks.append(df.rdd.getNumPartitions())
+        raise InterruptedError  # the models themselves are tested elsewhere
+
+    monkeypatch.setattr(models.RandomForestClassifier, "fit", fit)
+    with pytest.raises(InterruptedError):
+        models.fit_and_predict(split, replace(Models(), tree_depth=3))
+    assert tasks == [spark.sparkContext.defaultParallelism]
